@@ -139,7 +139,16 @@ def run_to_table(
     """
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        upsert_table(shape(changed), table, keys, replace=(batch_id == 0))
+        # The micro-batch is evaluated once, into a folder named by its batch
+        # id under the job's state; the upsert then reads that copy. A replay
+        # of the batch overwrites the same folder, and a lost executor cannot
+        # make the stateful aggregation run again inside the upsert.
+        staged = f"{checkpoint}/changes/batch_id={batch_id}"
+        spark = changed.sparkSession
+        shaped = shape(changed)
+        shaped.write.mode("overwrite").parquet(staged)
+        rows = spark.read.schema(shaped.schema).parquet(staged)
+        upsert_table(rows, table, keys, replace=(batch_id == 0))
 
     writer = (
         aggregated.writeStream.outputMode("update")

@@ -42,6 +42,7 @@ def upsert_table(
     if replace or not keys or not spark.catalog.tableExists(name):
         publish_table(changed, name, root)
         return
+    spark.catalog.refreshTable(name)
     current = spark.table(name)
     kept = current.join(changed.select(*keys), same_keys(current, changed, keys), "left_anti")
     publish_table(kept.unionByName(changed.select(*current.columns)), name, root)
