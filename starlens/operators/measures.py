@@ -273,13 +273,46 @@ def measure_by_key(
     fact. Each line is first mapped to its dimension key (NULL when unmatched)
     by a join with the dimension's key column alone, broadcast when its size is
     proven small, so the mapping runs inside the scan stage without a shuffle.
-    Spark then aggregates with map-side partial aggregation. The output key
-    column is named ``dim_key``; attributes are joined by the caller on the
-    (one row per key) result.
+    The plain measures and the first distinct count share one aggregate (Spark's
+    single-distinct plan); every further distinct count is its own pass over the
+    deduplicated (key, value) pairs, joined back on the key. That avoids the
+    row expansion Spark uses for several distinct counts in one aggregate while
+    shuffling the same pairs. The output key column is named ``dim_key``;
+    attributes are joined by the caller on the (one row per key) result.
     """
     fact_by = dict(fact_by or {})
     dim_key = dim_key or key
     keys = broadcast_if_bounded(dim.select(F.col(dim_key).alias("_dk")), max_broadcast_keys)
-    lines = fact.join(keys, fact[key] == keys["_dk"], "left")
-    group = [F.col("_dk").alias(dim_key)] + [e.alias(n) for n, e in fact_by.items()]
-    return lines.groupBy(*group).agg(*[m.direct() for m in measures])
+    lines = (
+        fact.join(keys, fact[key] == keys["_dk"], "left")
+        .drop(key)
+        .withColumnRenamed("_dk", dim_key)
+    )
+    if fact_by:
+        lines = lines.withColumns(fact_by)
+    group = [dim_key, *fact_by]
+    distincts = [m for m in measures if m.kind == DISTINCT]
+    shared = [m for m in measures if m.kind != DISTINCT] + distincts[:1]
+    out = lines.groupBy(*group).agg(*[m.direct() for m in shared])
+    for m in distincts[1:]:
+        pairs = (
+            lines.select(*group, m.expr().alias("_v"))
+            .where(F.col("_v").isNotNull())
+            .distinct()
+            .groupBy(*group)
+            .agg(F.count(F.lit(1)).alias(m.name))
+        )
+        cond = [out[g].eqNullSafe(pairs[g]) for g in group]
+        joined = out.join(pairs, cond[0] if len(cond) == 1 else _all(cond), "left")
+        out = joined.select(
+            *[out[c] for c in out.columns],
+            F.coalesce(pairs[m.name], F.lit(0)).cast("bigint").alias(m.name),
+        )
+    return out.select(*group, *[m.name for m in measures])
+
+
+def _all(conds: Sequence[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
