@@ -178,6 +178,19 @@ def breakdown(
     return df.groupBy(*keys).agg(*aggs)
 
 
+def one_row_branches(df: DataFrame, measures: Sequence[Measure]) -> list[DataFrame]:
+    """Whole-table measures as one-row DataFrames that each read only their columns.
+
+    Plain measures share one aggregate; each distinct count gets its own
+    single-distinct aggregate. Spark would otherwise compute several distinct
+    counts in one aggregate by expanding every row once per distinct column.
+    """
+    plain = [m for m in measures if m.kind != DISTINCT]
+    out = [df.agg(*[m.direct() for m in plain])] if plain else []
+    out += [df.agg(m.direct()) for m in measures if m.kind == DISTINCT]
+    return out
+
+
 def measure_by_dimension(
     fact: DataFrame,
     dim: DataFrame,

@@ -32,23 +32,31 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column in schema order.
 
     Columns: column_name, ordinal_position (from 1), data_type (Spark simple
-    type name), null_count and distinct_count (exact, non-NULL values). All
-    counts come from a single aggregate over the table; the one-row result is
-    turned into rows with ``inline``.
+    type name), null_count and distinct_count (exact, non-NULL values).
+
+    Each column is profiled by its own branch that reads only that column, so
+    the table is read once in total (columnar storage) and every distinct count
+    is a single-distinct aggregate: no row expansion multiplies the table by
+    its column count. The one-row branches are combined with a union.
     """
-    aggs = []
+    branches = []
     for i, f in enumerate(df.schema.fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).cast("bigint").alias("ordinal_position"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
+        c = F.col(f.name)
+        branches.append(
+            df.select(c)
+            .agg(
+                F.count_if(c.isNull()).cast("bigint").alias("null_count"),
+                F.count_distinct(c).cast("bigint").alias("distinct_count"),
+            )
+            .select(
+                F.lit(f.name).alias("column_name"),
+                F.lit(i + 1).cast("bigint").alias("ordinal_position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                "null_count",
+                "distinct_count",
+            )
         )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
+    return out.orderBy("ordinal_position")

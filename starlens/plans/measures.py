@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators.measures import (
     breakdown,
+    one_row_branches,
     count_of,
     distinct_count,
     int_mean,
@@ -72,14 +73,14 @@ KPI_LABELS = [
 def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The seven headline measures as (measure_name, measure_value) rows.
 
-    One aggregate per table: the five fact measures share a single scan of the
-    fact table. The one-row results are turned into rows with ``inline``, so
-    all seven rows are present even on empty tables.
+    The fact sums and mean share one aggregate and each distinct count has its
+    own, every branch reading only the columns it needs; the one-row results
+    are turned into rows with ``inline``, so all seven rows are present even on
+    empty tables.
     """
     star = star_of(spark, source)
-    fact = breakdown(
+    frames = one_row_branches(
         star.fact,
-        None,
         [
             total("total_sales", "sales_amount"),
             total("total_quantity", "quantity"),
@@ -88,16 +89,14 @@ def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:
             distinct_count("ordering_customers", "customer_key"),
         ],
     )
-    products = breakdown(
-        star.products, None, [distinct_count("total_products", "product_name")]
-    )
-    customers = breakdown(
-        star.customers, None, [count_of("total_customers", "customer_id")]
+    frames.append(
+        breakdown(star.products, None, [distinct_count("total_products", "product_name")])
     )
+    frames.append(breakdown(star.customers, None, [count_of("total_customers", "customer_id")]))
     position = {col: i for i, (col, _) in enumerate(KPI_LABELS)}
     label = dict(KPI_LABELS)
     parts = []
-    for frame in (fact, products, customers):
+    for frame in frames:
         structs = [
             F.struct(
                 F.lit(position[c]).alias("position"),
@@ -107,5 +106,7 @@ def kpi_summary(spark: SparkSession, source: Source) -> DataFrame:
             for c in frame.columns
         ]
         parts.append(frame.select(F.inline(F.array(*structs))))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out.orderBy("position").drop("position")

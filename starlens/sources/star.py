@@ -7,7 +7,8 @@ analysis binds columns by name and the integer-mean rules depend on the types.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -97,13 +98,33 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return check_schema(df, SCHEMAS[name], name)
 
 
-@dataclass(frozen=True)
 class Star:
-    """The three star tables as lazy DataFrames."""
+    """The three star tables as lazy DataFrames.
 
-    fact: DataFrame
-    customers: DataFrame
-    products: DataFrame
+    Built from a folder, each table is opened (listed, its footer read and its
+    schema checked) only when an analysis first uses it.
+    """
+
+    def __init__(self, loaders: dict[str, Callable[[], DataFrame]]):
+        self._loaders = loaders
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._loaders[name]()
+        return self._frames[name]
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._get(FACT_SALES)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get(DIM_CUSTOMERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get(DIM_PRODUCTS)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -114,20 +135,17 @@ class Star:
 
 
 def load_star(spark: SparkSession, path: str) -> Star:
-    """Read the star held in folder ``path`` (one Parquet table per name)."""
-    return Star(
-        fact=read_table(spark, path, FACT_SALES),
-        customers=read_table(spark, path, DIM_CUSTOMERS),
-        products=read_table(spark, path, DIM_PRODUCTS),
-    )
+    """The star held in folder ``path`` (one Parquet table per name), read on use."""
+    return Star({name: partial(read_table, spark, path, name) for name in SCHEMAS})
 
 
 def star_from_frames(
     fact: DataFrame, customers: DataFrame, products: DataFrame
 ) -> Star:
     """Build a Star from DataFrames already in memory, validating each."""
-    return Star(
-        fact=check_schema(fact, FACT_SCHEMA, FACT_SALES),
-        customers=check_schema(customers, CUSTOMER_SCHEMA, DIM_CUSTOMERS),
-        products=check_schema(products, PRODUCT_SCHEMA, DIM_PRODUCTS),
-    )
+    frames = {
+        FACT_SALES: check_schema(fact, FACT_SCHEMA, FACT_SALES),
+        DIM_CUSTOMERS: check_schema(customers, CUSTOMER_SCHEMA, DIM_CUSTOMERS),
+        DIM_PRODUCTS: check_schema(products, PRODUCT_SCHEMA, DIM_PRODUCTS),
+    }
+    return Star({name: (lambda df=df: df) for name, df in frames.items()})
