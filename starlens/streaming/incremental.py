@@ -35,7 +35,7 @@ from starlens.plans.reports import (
     customer_report_rows,
     product_report_rows,
 )
-from starlens.streaming.tables import same_keys
+from starlens.streaming.tables import STATE_PROPERTY, same_keys
 
 AsOf = str | dt.date | None
 
@@ -195,7 +195,10 @@ def merge_into_customer_report(
     """Merge a batch of order lines into ``report_customers``; returns the report."""
     totals = merge_batch(spark, _dated(batch), batch_id, customers, customer_totals_spec(), store)
     if totals is not None:
-        publish_table(customer_report_rows(totals, customers, as_of), CUSTOMER_REPORT_TABLE)
+        publish_table(
+            customer_report_rows(totals, customers, as_of), CUSTOMER_REPORT_TABLE,
+            properties={STATE_PROPERTY: store},
+        )
         _commit(spark, store, batch_id)
     return read_published(spark, CUSTOMER_REPORT_TABLE)
 
@@ -214,6 +217,9 @@ def merge_into_product_report(
         rows = totals.withColumn(
             "avg_line_price", F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
         )
-        publish_table(product_report_rows(rows, products, as_of), PRODUCT_REPORT_TABLE)
+        publish_table(
+            product_report_rows(rows, products, as_of), PRODUCT_REPORT_TABLE,
+            properties={STATE_PROPERTY: store},
+        )
         _commit(spark, store, batch_id)
     return read_published(spark, PRODUCT_REPORT_TABLE)

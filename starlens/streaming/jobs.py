@@ -43,7 +43,7 @@ from starlens.sources.star import (
     read_table,
     table_path,
 )
-from starlens.streaming.tables import job_folder, upsert_table
+from starlens.streaming.tables import STATE_PROPERTY, table_state, upsert_table
 
 AsOf = str | dt.date | None
 
@@ -148,7 +148,10 @@ def run_to_table(
         shaped = shape(changed)
         shaped.write.mode("overwrite").parquet(staged)
         rows = spark.read.schema(shaped.schema).parquet(staged)
-        upsert_table(rows, table, keys, replace=(batch_id == 0))
+        upsert_table(
+            rows, table, keys, replace=(batch_id == 0),
+            properties={STATE_PROPERTY: checkpoint},
+        )
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -179,7 +182,7 @@ def streaming_sales_by_month(spark: SparkSession, path: str, table: str = "live_
         distincts={"total_customers": "customer_key"},
     )
     run_to_table(
-        agg, table, ["order_date"], job_folder(spark, "streaming_sales_by_month", path),
+        agg, table, ["order_date"], table_state(spark, "streaming_sales_by_month", path, table),
         lambda df: df.select("order_date", "total_sales", "total_customers", "total_quantity"),
     )
     return read_published(spark, table)
@@ -199,7 +202,7 @@ def streaming_kpi_totals(spark: SparkSession, path: str, table: str = "live_kpi_
         distincts={"total_orders": "order_number", "ordering_customers": "customer_key"},
     )
     run_to_table(
-        agg, table, [], job_folder(spark, "streaming_kpi_totals", path),
+        agg, table, [], table_state(spark, "streaming_kpi_totals", path, table),
         lambda df: df.select(
             F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
             "total_sales", "total_quantity", "total_orders", "ordering_customers",
@@ -220,7 +223,7 @@ def streaming_daily_product_sales(
     )
     run_to_table(
         agg, table, ["order_date", "product_key"],
-        job_folder(spark, "streaming_daily_product_sales", path),
+        table_state(spark, "streaming_daily_product_sales", path, table),
         lambda df: df,
     )
     return read_published(spark, table)
@@ -252,7 +255,7 @@ def streaming_customer_report(
     )
     run_to_table(
         agg, CUSTOMER_REPORT_TABLE, ["customer_key"],
-        job_folder(spark, "streaming_customer_report", path),
+        table_state(spark, "streaming_customer_report", path, CUSTOMER_REPORT_TABLE),
         lambda df: customer_report_rows(df, customers, as_of),
     )
     return read_published(spark, CUSTOMER_REPORT_TABLE)
@@ -288,6 +291,6 @@ def streaming_product_report(
 
     run_to_table(
         agg, PRODUCT_REPORT_TABLE, ["product_key"],
-        job_folder(spark, "streaming_product_report", path), shape,
+        table_state(spark, "streaming_product_report", path, PRODUCT_REPORT_TABLE), shape,
     )
     return read_published(spark, PRODUCT_REPORT_TABLE)

@@ -10,13 +10,17 @@ so a micro-batch that is replayed after a failure is harmless.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.operators.publish import publish_table
+from starlens.operators.publish import publish_table, table_properties
+
+# Table property naming the state folder of the job that keeps the table.
+STATE_PROPERTY = "starlens.state"
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -30,6 +34,7 @@ def upsert_table(
     keys: Sequence[str],
     replace: bool = False,
     root: str | None = None,
+    properties: dict[str, str] | None = None,
 ) -> None:
     """Insert or replace the rows of ``changed`` in table ``name`` by ``keys``.
 
@@ -40,12 +45,12 @@ def upsert_table(
     """
     spark = changed.sparkSession
     if replace or not keys or not spark.catalog.tableExists(name):
-        publish_table(changed, name, root)
+        publish_table(changed, name, root, properties)
         return
     spark.catalog.refreshTable(name)
     current = spark.table(name)
     kept = current.join(changed.select(*keys), same_keys(current, changed, keys), "left_anti")
-    publish_table(kept.unionByName(changed.select(*current.columns)), name, root)
+    publish_table(kept.unionByName(changed.select(*current.columns)), name, root, properties)
 
 
 def state_root(spark: SparkSession) -> str:
@@ -66,3 +71,20 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{state_root(spark)}/{job}/{tag}"
 
+
+
+def table_state(spark: SparkSession, job: str, source: str, table: str) -> str:
+    """State folder of ``job`` that keeps ``table`` from ``source``.
+
+    The folder is recorded on the table (:data:`STATE_PROPERTY`) whenever the
+    job publishes it. A table that records a folder of this job and source
+    resumes from that state. Otherwise (no table yet, a table dropped and
+    recreated, a catalog that forgot it, or a table last written by something
+    else) the job starts a fresh state folder and rebuilds the table from the
+    whole source, so the table never misses what old state had counted.
+    """
+    base = job_folder(spark, job, source)
+    recorded = table_properties(spark, table).get(STATE_PROPERTY)
+    if recorded and recorded.startswith(f"{base}/"):
+        return recorded
+    return f"{base}/{uuid.uuid4().hex}"

@@ -63,6 +63,20 @@ def write_parts(parts, folder, which):
             shutil.copy(f, f"{target}/part-{i:03d}.parquet")
 
 
+def test_stream_rebuilds_a_table_missing_from_the_catalog(spark, split_star):
+    """State left behind by a table that is gone must not hide lines from its successor."""
+    src, _, parts = split_star
+    folder = tempfile.mkdtemp(prefix="run-stream-")
+    for t in (DIM_CUSTOMERS, DIM_PRODUCTS):
+        shutil.copy(f"{src}/{t}.parquet", f"{folder}/{t}.parquet")
+    write_parts(parts, folder, [0, 1, 2, 3])
+    expected = duckdb_rows(src, reference_sql("sales_by_month_start"))
+    jobs.streaming_sales_by_month(spark, folder, table="live_months_dropped")
+    spark.sql("DROP TABLE live_months_dropped")
+    result = jobs.streaming_sales_by_month(spark, folder, table="live_months_dropped")
+    assert_same_rows(spark_rows(result), expected)
+
+
 @pytest.mark.parametrize(
     "job, reference",
     [
