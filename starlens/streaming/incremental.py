@@ -8,6 +8,8 @@ report table. State lives under a store folder:
 * ``pairs_<column>/batch_id=N`` holds the (key, value) pairs that batch N saw
   first, for each distinct-counted column; together the merged batches hold
   every pair once, which keeps distinct counts exact across batches.
+  ``batch_pairs_<column>/batch_id=N`` holds all of batch N's pairs, staged so
+  the batch is evaluated once.
 * ``totals/batch_id=N`` is the snapshot of per-key totals after batch N.
 
 A batch already in the ledger changes nothing. A run that fails part-way
@@ -39,6 +41,10 @@ from starlens.streaming.tables import STATE_PROPERTY, same_keys
 
 AsOf = str | dt.date | None
 
+# Largest number of a batch's (key, value) pairs broadcast to filter the pair
+# history: a long key and a short text value each, a few tens of MB in all.
+MAX_BROADCAST_PAIRS = 1_000_000
+
 
 @dataclass(frozen=True)
 class TotalsSpec:
@@ -114,13 +120,22 @@ def merge_batch(
     )
     for name, col in spec.distincts.items():
         folder = f"{store}/pairs_{name}"
+        staged = f"{store}/batch_pairs_{name}"
         seen = (
             lines.where(F.col(col).isNotNull())
             .select(key, F.col(col).alias("value"))
             .distinct()
         )
+        _write_batch(seen, staged, batch_id)
+        seen = _read_batches(spark, staged, seen.schema, [batch_id])
+        # The history of pairs grows with every batch; the batch's own pairs
+        # are few. A semi-join against the batch's pairs, broadcast when their
+        # number is proven small, narrows the history to the pairs seen again
+        # while it is scanned, so the history is never shuffled.
         earlier = _read_batches(spark, folder, seen.schema, done)
-        new = seen.join(earlier, same_keys(seen, earlier, [key, "value"]), "left_anti")
+        probe = broadcast_if_bounded(seen, MAX_BROADCAST_PAIRS)
+        again = earlier.join(probe, same_keys(earlier, probe, [key, "value"]), "left_semi")
+        new = seen.join(again, same_keys(seen, again, [key, "value"]), "left_anti")
         _write_batch(new, folder, batch_id)
         fresh = (
             _read_batches(spark, folder, seen.schema, [batch_id])
