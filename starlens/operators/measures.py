@@ -219,6 +219,8 @@ def measure_by_dimension(
     dim_key = dim_key or key
     dim_cols = [c for c in by if c not in fact_by]
     distinct_keys = [d for m in measures if (d := m.distinct_key()) is not None]
+    if distinct_keys and dim_key in dim_cols:
+        return _measure_per_key_then_attributes(fact, dim, key, by, measures, fact_by, dim_key)
 
     pre_keys = [F.col(key).alias("_fk")]
     pre_keys += [e.alias(n) for n, e in fact_by.items()]
@@ -236,6 +238,32 @@ def measure_by_dimension(
     return joined.groupBy(*by).agg(*merges)
 
 
+def _measure_per_key_then_attributes(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    by: Sequence[str],
+    measures: Sequence[Measure],
+    fact_by: Mapping[str, Column],
+    dim_key: str,
+) -> DataFrame:
+    """:func:`measure_by_dimension` when the groups include the dimension's key.
+
+    Every other dimension attribute then has one value per group, so the
+    measures, distinct counts included, are computed per key on the fact lines
+    (:func:`measure_by_key`) and the attributes are joined to the one-row-per-key
+    result afterwards. That spares the distinct-count plan a shuffle of the
+    joined rows: the lines are shuffled once on (key, value), spreading a busy
+    key over many tasks, and once more as partial counts per key.
+    """
+    per_key = measure_by_key(fact, dim, key, measures, fact_by, dim_key)
+    attrs = [c for c in by if c not in fact_by and c != dim_key]
+    if attrs:
+        d = dim.select(F.col(dim_key).alias("_ak"), *attrs)
+        per_key = per_key.join(d, per_key[dim_key] == d["_ak"], "left")
+    return per_key.select(*by, *[m.name for m in measures])
+
+
 def lines_by_dimension(
     fact: DataFrame,
     dim: DataFrame,
