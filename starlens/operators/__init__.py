@@ -25,7 +25,7 @@ from starlens.operators.measures import (
 )
 from starlens.operators.profile import profile_columns, profile_tables
 from starlens.operators.publish import NotPublished, publish_table, read_published
-from starlens.operators.ranking import rank_at_most, top_n, with_rank
+from starlens.operators.ranking import quantile_bands, rank_at_most, top_n, with_rank
 from starlens.operators.segment import segment, segment_counts
 from starlens.operators.share import share_of_total
 from starlens.operators.time import against_own_history, period_columns, running, trend
@@ -51,6 +51,7 @@ __all__ = [
     "profile_columns",
     "profile_tables",
     "publish_table",
+    "quantile_bands",
     "rank_at_most",
     "read_published",
     "row_count",

@@ -61,3 +61,63 @@ def rank_at_most(
     """Rows whose competition rank is ``n`` or better; ties may add rows."""
     ranked = with_rank(df, measure, rank_name, partition_by, ascending)
     return ranked.where(F.col(rank_name) <= n)
+
+
+# monotonically_increasing_id keeps the record number within a partition in
+# its lower 33 bits and the partition id above them.
+_RECORD_BITS = 33
+
+
+def quantile_bands(
+    df: DataFrame,
+    value: str,
+    n: int,
+    band_name: str,
+    tie_keys: Sequence[str],
+) -> DataFrame:
+    """Adds the band (1 to ``n``) of each row's ``value``, as SQL ``NTILE(n)``.
+
+    Rows are ordered by ``value`` ascending (NULL first) and then ``tie_keys``,
+    which must make the order total; band 1 holds the smallest values. Bands
+    differ in size by at most one row, the larger ones first.
+
+    A global window would put every row into one task. Instead a sort spreads
+    the rows over range partitions in order, each row takes its position
+    within its partition from ``monotonically_increasing_id``, and the sorted,
+    numbered rows are checkpointed so every later read sees the same numbers.
+    Per-partition row counts (one row per partition) then give each partition
+    its offset, and the global position fixes the band.
+    """
+    order = [F.col(value).asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in tie_keys]
+    numbered = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn(
+            "_pos",
+            F.monotonically_increasing_id()
+            - F.shiftleft(F.col("_part").cast("bigint"), _RECORD_BITS),
+        )
+        .checkpoint(eager=True)
+    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        numbered.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(
+            "_part",
+            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+            F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+        )
+    )
+    # One row per partition of the sort: bounded by the partition count.
+    ranked = numbered.join(F.broadcast(offsets), "_part")
+    rank0 = F.col("_offset") + F.col("_pos")
+    size = F.floor(F.col("_total") / n)
+    extra = F.col("_total") - size * n
+    in_large = rank0 < extra * (size + 1)
+    band = F.when(in_large, F.floor(rank0 / (size + 1))).otherwise(
+        extra + F.floor(F.try_divide(rank0 - extra * (size + 1), size))
+    ) + 1
+    return ranked.withColumn(band_name, band.cast("int")).drop(
+        "_part", "_pos", "_offset", "_total"
+    )

@@ -1,4 +1,4 @@
-"""Buying behaviour: basket sizes, returns and repeat purchases."""
+"""Buying behaviour: basket sizes, returns, repeat purchases and lifetime value."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start, order_year
 from starlens.operators.measures import measure_by_dimension, total
+from starlens.operators.ranking import quantile_bands
 from starlens.plans.common import Source, dated, star_of
 
 # Horizons, in months after a customer's first order day, of the repeat rates.
 REPEAT_HORIZONS = (3, 6, 12)
 
+# Number of lifetime-value bands: deciles.
+VALUE_BANDS = 10
+
 
 def _pct(part: Column, whole: Column) -> Column:
     """``100 * part / whole`` rounded to 2 decimals; NULL when ``whole`` is 0 or NULL."""
@@ -148,3 +152,44 @@ def repeat_purchase_rate(spark: SparkSession, source: Source) -> DataFrame:
             for n in REPEAT_HORIZONS
         ],
     ).orderBy("first_order_month")
+
+
+def customer_lifetime_value_bands(
+    spark: SparkSession, source: Source, bands: int = VALUE_BANDS
+) -> DataFrame:
+    """Buyers split into equal-sized bands of lifetime revenue, with band bounds.
+
+    A buyer is a non-NULL customer key on the order lines; their lifetime
+    revenue is the sum of their known line amounts (0 when none is known).
+    Buyers are ordered by revenue and then key, and cut into ``bands`` bands as
+    SQL ``NTILE`` does: band 1 holds the lowest spenders, sizes differ by at
+    most one buyer. Each band reports its buyers, lowest and highest revenue,
+    revenue in total and its percent of all revenue.
+
+    Revenue per buyer is a partially aggregated group-by (a buyer with a third
+    of the lines costs one row per task); the banding is an exact distributed
+    ``NTILE`` (:func:`quantile_bands`), so no task holds all buyers.
+    """
+    fact = star_of(spark, source).fact
+    per_buyer = (
+        fact.where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("bigint").alias("revenue"))
+    )
+    banded = quantile_bands(per_buyer, "revenue", bands, "value_band", ["customer_key"])
+    per_band = banded.groupBy("value_band").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.min("revenue").alias("min_revenue"),
+        F.max("revenue").alias("max_revenue"),
+        F.sum("revenue").alias("total_revenue"),
+    )
+    # One row per band: the share of all revenue is a window over ``bands`` rows.
+    all_revenue = F.sum("total_revenue").over(Window.partitionBy())
+    return per_band.select(
+        "value_band",
+        "customers",
+        "min_revenue",
+        "max_revenue",
+        "total_revenue",
+        _pct(F.col("total_revenue"), all_revenue).alias("pct_of_revenue"),
+    ).orderBy("value_band")
