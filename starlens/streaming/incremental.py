@@ -10,6 +10,12 @@ report table. State lives under a store folder:
   every pair once, which keeps distinct counts exact across batches.
   ``batch_pairs_<column>/batch_id=N`` holds all of batch N's pairs, staged so
   the batch is evaluated once.
+* ``compacted_<column>/through=N`` holds, in one folder, the first-seen pairs
+  of every merged batch up to N; ``compactions_<column>/batch_id=N``, written
+  after it, marks it complete. Later merges read the newest complete
+  compaction plus the batches after it, so the history stays a few folders
+  however many batches have been merged. Compaction runs once
+  ``compact_every`` merged batches have piled up since the last one.
 * ``totals/batch_id=N`` is the snapshot of per-key totals after batch N.
 
 A batch already in the ledger changes nothing. A run that fails part-way
@@ -45,6 +51,9 @@ AsOf = str | dt.date | None
 # history: a long key and a short text value each, a few tens of MB in all.
 MAX_BROADCAST_PAIRS = 1_000_000
 
+# Merged batches whose pair folders are rewritten into one compacted folder.
+COMPACT_EVERY = 16
+
 
 @dataclass(frozen=True)
 class TotalsSpec:
@@ -57,13 +66,51 @@ class TotalsSpec:
     distincts: dict[str, str] = field(default_factory=dict)
 
 
-def merged_batches(spark: SparkSession, store: str) -> list[int]:
-    """Ids of the batches already merged into ``store``."""
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the marker rows under ``folder`` (one small row per batch)."""
     try:
-        ledger = spark.read.parquet(f"{store}/ledger")
+        marks = spark.read.parquet(folder)
     except AnalysisException:
         return []
-    return sorted(r["batch_id"] for r in ledger.select("batch_id").distinct().collect())
+    return sorted(r["batch_id"] for r in marks.select("batch_id").distinct().collect())
+
+
+def merged_batches(spark: SparkSession, store: str) -> list[int]:
+    """Ids of the batches already merged into ``store``."""
+    return _batch_ids(spark, f"{store}/ledger")
+
+
+def _marker(spark: SparkSession) -> DataFrame:
+    return spark.range(1).select(F.current_timestamp().alias("written_at"))
+
+
+def _pair_history(
+    spark: SparkSession,
+    store: str,
+    name: str,
+    schema: T.StructType,
+    done: list[int],
+    compact_every: int,
+) -> DataFrame:
+    """The first-seen pairs of the merged batches ``done`` for distinct column ``name``.
+
+    Reads the newest complete compaction and the batch folders after it; when
+    ``compact_every`` or more of those have piled up, rewrites them all into a
+    new compaction through the last merged batch and marks it complete.
+    """
+    marks = f"{store}/compactions_{name}"
+    through = max((b for b in _batch_ids(spark, marks) if b in done), default=None)
+    later = [b for b in done if through is None or b > through]
+    history = _read_batches(spark, f"{store}/pairs_{name}", schema, later)
+    if through is not None:
+        compacted = spark.read.schema(schema).parquet(f"{store}/compacted_{name}/through={through}")
+        history = compacted.unionByName(history)
+    if done and len(later) >= compact_every:
+        target = f"{store}/compacted_{name}/through={done[-1]}"
+        history.write.mode("overwrite").parquet(target)
+        _write_batch(_marker(spark), marks, done[-1])
+        history = spark.read.schema(schema).parquet(target)
+    return history
 
 
 def _read_batches(
@@ -96,6 +143,7 @@ def merge_batch(
     dim: DataFrame,
     spec: TotalsSpec,
     store: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame | None:
     """Merge one batch of order lines into the per-key totals kept in ``store``.
 
@@ -132,7 +180,7 @@ def merge_batch(
         # are few. A semi-join against the batch's pairs, broadcast when their
         # number is proven small, narrows the history to the pairs seen again
         # while it is scanned, so the history is never shuffled.
-        earlier = _read_batches(spark, folder, seen.schema, done)
+        earlier = _pair_history(spark, store, name, seen.schema, done, compact_every)
         probe = broadcast_if_bounded(seen, MAX_BROADCAST_PAIRS)
         again = earlier.join(probe, same_keys(earlier, probe, [key, "value"]), "left_semi")
         new = seen.join(again, same_keys(seen, again, [key, "value"]), "left_anti")
@@ -160,8 +208,7 @@ def merge_batch(
 
 
 def _commit(spark: SparkSession, store: str, batch_id: int) -> None:
-    marker = spark.range(1).select(F.current_timestamp().alias("merged_at"))
-    _write_batch(marker, f"{store}/ledger", batch_id)
+    _write_batch(_marker(spark), f"{store}/ledger", batch_id)
 
 
 def _dated(batch: DataFrame) -> DataFrame:
@@ -206,9 +253,12 @@ def merge_into_customer_report(
     customers: DataFrame,
     store: str,
     as_of: AsOf = REPORTING_DATE,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_customers``; returns the report."""
-    totals = merge_batch(spark, _dated(batch), batch_id, customers, customer_totals_spec(), store)
+    totals = merge_batch(
+        spark, _dated(batch), batch_id, customers, customer_totals_spec(), store, compact_every
+    )
     if totals is not None:
         publish_table(
             customer_report_rows(totals, customers, as_of), CUSTOMER_REPORT_TABLE,
@@ -225,9 +275,12 @@ def merge_into_product_report(
     products: DataFrame,
     store: str,
     as_of: AsOf = REPORTING_DATE,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_products``; returns the report."""
-    totals = merge_batch(spark, _dated(batch), batch_id, products, product_totals_spec(), store)
+    totals = merge_batch(
+        spark, _dated(batch), batch_id, products, product_totals_spec(), store, compact_every
+    )
     if totals is not None:
         rows = totals.withColumn(
             "avg_line_price", F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))

@@ -118,3 +118,20 @@ def test_incremental_merge_counts_each_batch_once(spark, split_star, merge, dim_
         if i == 1:
             report = merge(spark, batch, i, dim, store)
     assert_same_rows(spark_rows(report), duckdb_rows(src, reference_sql(reference)))
+
+
+@pytest.mark.parametrize("compact_every", [1, 2])
+def test_incremental_merge_with_compacted_history(spark, split_star, compact_every):
+    """Compacting the pair history keeps distinct counts exact, also across a re-run."""
+    src, _, parts = split_star
+    dim = read_table(spark, src, DIM_PRODUCTS)
+    store = tempfile.mkdtemp(prefix="run-merge-")
+    report = None
+    for i, batch in enumerate(parts):
+        report = merge_into_product_report(spark, batch, i, dim, store, compact_every=compact_every)
+        if i == 2:
+            report = merge_into_product_report(
+                spark, batch, i, dim, store, compact_every=compact_every
+            )
+    assert glob.glob(f"{store}/compactions_total_orders/batch_id=*")
+    assert_same_rows(spark_rows(report), duckdb_rows(src, reference_sql("product_report")))
