@@ -66,8 +66,9 @@ def return_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:
     A returned line has a negative quantity (and normally a negative amount);
     a sold line a positive one; lines with quantity 0 count in neither. The
     rates put what was returned against what was sold in the same category and
-    year, in percent. Dated lines only; lines whose product is unknown form the
-    NULL category. The fact is aggregated per (product, year) before the join
+    year, in percent (NULL when nothing was sold). Amounts are the known line
+    amounts. Dated lines only; lines whose product is unknown form the NULL
+    category. The fact is aggregated per (product, year) before the join
     to the product dimension, so the join sees one row per pair.
     """
     star = star_of(spark, source)
@@ -84,6 +85,9 @@ def return_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:
         ],
         fact_by={"order_year": order_year(F.col("order_date"))},
     )
+    # A group with no sold or no returned line reports 0 for it, not NULL.
+    sums = ["sold_units", "returned_units", "sold_sales", "returned_sales"]
+    out = out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in sums})
     return out.select(
         "order_year",
         "category",

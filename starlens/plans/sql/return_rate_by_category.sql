@@ -1,9 +1,9 @@
 WITH c AS (
   SELECT year(f.order_date) AS order_year, p.category,
-         sum(CASE WHEN f.quantity > 0 THEN f.quantity END) AS sold_units,
-         sum(CASE WHEN f.quantity < 0 THEN -f.quantity END) AS returned_units,
-         sum(CASE WHEN f.quantity > 0 THEN f.sales_amount END) AS sold_sales,
-         sum(CASE WHEN f.quantity < 0 THEN -f.sales_amount END) AS returned_sales
+         coalesce(sum(CASE WHEN f.quantity > 0 THEN f.quantity END), 0) AS sold_units,
+         coalesce(sum(CASE WHEN f.quantity < 0 THEN -f.quantity END), 0) AS returned_units,
+         coalesce(sum(CASE WHEN f.quantity > 0 THEN f.sales_amount END), 0) AS sold_sales,
+         coalesce(sum(CASE WHEN f.quantity < 0 THEN -f.sales_amount END), 0) AS returned_sales
   FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
   WHERE f.order_date IS NOT NULL
   GROUP BY 1, 2

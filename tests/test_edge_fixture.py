@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 
 from starlens.plans import (
+    behaviour,
     cumulative,
     exploration,
     magnitude,
@@ -206,3 +207,55 @@ def test_negative_means_truncate_toward_zero(spark, star):
     )
     s = star_from_frames(fact, star.customers, star.products)
     assert rows(measures.average_price(spark, s)) == [(-3,)]
+
+
+def test_order_sizes(spark, star):
+    assert rows(behaviour.order_size_distribution(spark, star)) == [
+        (1, 9, 90.0, 47001, 47001 / 9),
+        (2, 1, 10.0, 25007, 25007.0),
+    ]
+
+
+def test_returns_by_category(spark, star):
+    returns = [  # two returned lines, made up for the test
+        ("SO11", 10, 1, D("2023-02-01"), -2500, -1, 2500),
+        ("SO12", 13, 4, D("2023-05-05"), -4000, -2, 2000),
+    ]
+    with_returns = star_from_frames(
+        star.fact.unionByName(spark.createDataFrame(returns, FACT_SCHEMA)),
+        star.customers,
+        star.products,
+    )
+    assert rows(behaviour.return_rate_by_category(spark, with_returns)) == [
+        (2021, "Camp", 5, 0, 0.0, 2500, 0, 0.0),
+        (2022, None, 1, 0, 0.0, 2600, 0, 0.0),
+        (2022, "Camp", 10, 0, 0.0, 25000, 0, 0.0),
+        (2023, None, 1, 0, 0.0, 2600, 0, 0.0),
+        (2023, "Camp", 17, 1, 5.88, 27801, 2500, 8.99),
+        (2023, "Wear", 5, 2, 40.0, 6007, 4000, 66.59),
+    ]
+
+
+def test_repeat_purchases(spark, star):
+    # Customer 1 comes back after 11 months (2022-01-31 to 2023-01-01), customer
+    # 4 the next day; customer 2 only after two years; the others never.
+    assert rows(behaviour.repeat_purchase_rate(spark, star)) == [
+        (D("2021-03-01"), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+        (D("2022-01-01"), 1, 0, 0, 1, 0.0, 0.0, 100.0),
+        (D("2022-12-01"), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+        (D("2023-02-01"), 1, 1, 1, 1, 100.0, 100.0, 100.0),
+        (D("2023-04-01"), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+        (D("2023-12-01"), 1, 0, 0, 0, 0.0, 0.0, 0.0),
+    ]
+
+
+def test_lifetime_value_bands(spark, star):
+    # Buyers by lifetime revenue: 6 (500), 97 and 98 (2600), 2 and 3 (5000),
+    # 4 (6301), 1 (50007); all revenue is 72008.
+    assert rows(behaviour.customer_lifetime_value_bands(spark, star, bands=3)) == [
+        (1, 3, 500, 2600, 5700, 7.92),
+        (2, 2, 5000, 5000, 10000, 13.89),
+        (3, 2, 6301, 50007, 56308, 78.2),
+    ]
+    ten = rows(behaviour.customer_lifetime_value_bands(spark, star))
+    assert [r[:2] for r in ten] == [(b, 1) for b in range(1, 8)]
