@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the analyses are planned for: adaptive execution (runtime join
-# re-planning, partition coalescing and skew-join splitting), UTC dates and no
-# web UI. Shuffle partitions should be sized to the cluster and data volume.
+# re-planning, partition coalescing and skew-join splitting), UTC dates, no
+# web UI, and streaming state kept in RocksDB (off the JVM heap, with
+# incremental changelog checkpoints) since the jobs keep one state row per
+# group and per distinct (group, value) pair. Shuffle partitions should be
+# sized to the cluster and data volume.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
