@@ -2,9 +2,9 @@
 
 Profiles, dimension members and date extents, measures and breakdowns (with
 aggregation pushed below dimension joins), top-N and rank filters, exact
-equal-sized bands (a distributed NTILE), calendar
-trends, running totals and period comparisons, shares of a total,
-segmentation, and publishing results as named tables.
+equal-sized bands (a distributed NTILE), calendar trends, running totals and
+period comparisons, shares of a total, segmentation, and publishing results as
+named tables.
 """
 
 from starlens.operators.explore import date_extent, dimension_members
