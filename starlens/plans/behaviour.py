@@ -1,4 +1,4 @@
-"""Buying behaviour: basket sizes, returns, repeat purchases and lifetime value."""
+"""Buying behaviour: basket sizes and mix, returns, repeat purchases and lifetime value."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start, order_year
-from starlens.operators.measures import measure_by_dimension, total
+from starlens.operators.measures import broadcast_if_bounded, measure_by_dimension, total
 from starlens.operators.ranking import quantile_bands
 from starlens.plans.common import Source, dated, star_of
 
@@ -60,6 +60,45 @@ def order_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     ).orderBy("lines_per_order")
 
 
+def category_mix_per_order(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders per number of distinct product categories on them, with revenue.
+
+    Shows how often baskets cross categories without listing product pairs.
+    An order is an order number (lines without one are left out); its
+    categories are the distinct known categories of its lines, so an order of
+    unknown or uncategorised products counts 0. Each line picks up its category
+    from the product keys and categories, broadcast when their number is proven
+    small; the distinct count per order is then Spark's single-distinct
+    aggregate, which first spreads each order's (order, category) pairs over
+    tasks, so a very large order is no hot spot.
+    """
+    star = star_of(spark, source)
+    categories = broadcast_if_bounded(
+        star.products.select(F.col("product_key").alias("_pk"), "category")
+    )
+    lines = star.fact.where(F.col("order_number").isNotNull())
+    per_order = (
+        lines.join(categories, lines["product_key"] == categories["_pk"], "left")
+        .groupBy("order_number")
+        .agg(
+            F.count_distinct("category").alias("categories_per_order"),
+            F.sum("sales_amount").alias("_sales"),
+        )
+    )
+    mix = per_order.groupBy("categories_per_order").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("_sales").alias("total_sales"),
+    )
+    # One row per distinct category count: the share is a window over a few rows.
+    all_orders = F.sum("orders").over(Window.partitionBy())
+    return mix.select(
+        "categories_per_order",
+        "orders",
+        _pct(F.col("orders"), all_orders).alias("pct_of_orders"),
+        "total_sales",
+    ).orderBy("categories_per_order")
+
+
 def return_rate_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Units and revenue returned per product category and order year.
 

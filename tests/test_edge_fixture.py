@@ -216,6 +216,15 @@ def test_order_sizes(spark, star):
     ]
 
 
+def test_category_mix(spark, star):
+    # SO2 spans Camp and Wear; SO8 (no category) and SO9 (unknown product) none.
+    assert rows(behaviour.category_mix_per_order(spark, star)) == [
+        (0, 2, 20.0, 5200),
+        (1, 7, 70.0, 41801),
+        (2, 1, 10.0, 25007),
+    ]
+
+
 def test_returns_by_category(spark, star):
     returns = [  # two returned lines, made up for the test
         ("SO11", 10, 1, D("2023-02-01"), -2500, -1, 2500),

@@ -103,6 +103,11 @@ def check_invariants(spark, star):
         one(numbered.selectExpr("sum(sales_amount)")) or 0
     )
 
+    # The category mix accounts for the same orders and revenue.
+    mix = behaviour.category_mix_per_order(spark, star).collect()
+    assert sum(r["orders"] for r in mix) == singles["Total Nr. Orders"]
+    assert sum(r["total_sales"] or 0 for r in mix) == sum(r["total_sales"] or 0 for r in sizes)
+
     # Sold minus returned units are all dated units.
     returns = behaviour.return_rate_by_category(spark, star).collect()
     assert sum(r["sold_units"] - r["returned_units"] for r in returns) == (dated_units or 0)
