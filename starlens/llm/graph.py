@@ -1,0 +1,43 @@
+"""Connected components of links that no single machine has to hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _with_least(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the least neighbour of ``a``, or ``a`` itself, as ``least``."""
+    least = pairs.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    return pairs.join(least, "a")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Maps each node of ``links`` (columns ``a`` and ``b``) to ``root``, its component's least node.
+
+    Each step links the neighbours of every node to the least of them, first
+    the larger ones and then the smaller ones, until every component is a star
+    around its root. The number of steps grows with the logarithm of the
+    component size. The least neighbour is joined back instead of collecting
+    neighbours, so a node with very many links is split like any large join.
+    Links to oneself are kept as single nodes.
+    """
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = stars.distinct().checkpoint()
+    state = None
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        larger = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        near = _with_least(larger.distinct())
+        smaller = near.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
+            near.select("a", F.col("least").alias("b"))
+        )
+        stars = smaller.where("a != b").distinct().checkpoint()
+        sums = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if sums == state:
+            break
+        state = sums
+    return nodes.join(stars, F.col("node") == F.col("a"), "left").select(
+        "node", F.coalesce("b", "node").alias("root")
+    )

@@ -185,3 +185,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "n_stop_words",
         "failed_rules",
     )
+
+
+def drop_low_quality(
+    docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text breaks no rule."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return measure_quality(rows, "row", "text", rules).where("kept").select("row.*")
