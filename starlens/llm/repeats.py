@@ -115,7 +115,8 @@ def _cut_pieces(length: int, gram: int) -> Callable:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, repeated in zip(*(batch.column(n) for n in ("key", "text", "anchors"))):
+            columns = (batch.column(n) for n in ("key", "first", "text", "anchors"))
+            for key, first_id, text, repeated in zip(*columns):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 anchors, _ = string_anchors(data, length, gram)
                 first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
@@ -126,7 +127,9 @@ def _cut_pieces(length: int, gram: int) -> Callable:
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": pa.repeat(key, len(first)),
+                        "first": pa.repeat(first_id, len(first)),
                         "start": pa.array(first, pa.int64()),
+                        "last": pa.array(last - first, pa.int64()),
                         "anchor": pa.array(anchors[first].view(np.int64)),
                         "piece": pa.array(pieces, pa.binary()),
                     }
@@ -298,21 +301,18 @@ def remove_repeats(
 
     place = F.struct(F.col("id").isNull().alias("no_id"), "id")
     copies = (
-        long_rows.groupBy("key")
-        .agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last"))
-        .checkpoint()
+        long_rows.groupBy("key").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
     )
+    place_type = copies.schema["first"].dataType.simpleString()
     # One row per distinct text from here on.
-    texts = long_rows.groupBy("key").agg(F.first("text").alias("text"))
-    anchors = (
-        long_rows.select("key", "text")
-        .mapInArrow(_anchor_counts(length, gram), f"key {key_type}, anchors array<long>, often array<boolean>")
-        .groupBy("key")
-        .agg(F.first("anchors").alias("anchors"), F.first("often").alias("often"))
-        .select("key", F.explode(F.arrays_zip("anchors", "often")).alias("x"))
-        .select("key", F.col("x.anchors").alias("anchor"), F.col("x.often").alias("often"))
-        .checkpoint()
+    anchor_folder, piece_folder = new_folder(spark, "anchors"), new_folder(spark, "pieces")
+    long_rows.select("key", "text").mapInArrow(
+        _anchor_counts(length, gram), f"key {key_type}, anchors array<long>, often array<boolean>"
+    ).groupBy("key").agg(F.first("anchors").alias("anchors"), F.first("often").alias("often")).write.parquet(
+        anchor_folder
     )
+    anchors = spark.read.parquet(anchor_folder).select("key", F.explode(F.arrays_zip("anchors", "often")).alias("x"))
+    anchors = anchors.select("key", F.col("x.anchors").alias("anchor"), F.col("x.often").alias("often"))
     repeated = (
         anchors.groupBy("anchor")
         .agg(F.sum(F.when(F.col("often"), 2).otherwise(1)).alias("n"))
@@ -320,34 +320,35 @@ def remove_repeats(
         .select("anchor")
     )
     wanted = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    found = texts.join(wanted, "key").mapInArrow(
-        _cut_pieces(length, gram), f"key {key_type}, start long, anchor long, piece binary"
-    )
-    folder = new_folder(spark, "pieces")
-    found.withColumn("piece_id", F.xxhash64("anchor", "piece")).write.parquet(folder)
-    owners = spark.read.parquet(folder).join(copies.select("key", "first"), "key")
+    texts = long_rows.groupBy("key").agg(F.first("text").alias("text"), F.min(place).alias("first"))
+    texts.join(wanted, "key").mapInArrow(
+        _cut_pieces(length, gram), f"key {key_type}, first {place_type}, start long, last long, anchor long, piece binary"
+    ).withColumn("piece_id", F.xxhash64("anchor", "piece")).write.parquet(piece_folder)
+
+    owners = spark.read.parquet(piece_folder)
     spot = F.struct("first", "key", "start")
-    pieces = owners.groupBy("anchor", "piece_id").agg(
-        F.first("piece").alias("piece"), F.min(spot).alias("place"), F.count("*").alias("owners")
-    )
-    compared_by_hash = (
-        spark.read.parquet(folder)
-        .select("anchor", "piece_id").distinct()
-        .groupBy("anchor").count().where(F.col("count") > max_pieces).select("anchor")
+    distinct = lambda rows: rows.groupBy("anchor", "piece_id").agg(
+        F.first("piece").alias("piece"), F.min(spot).alias("place")
     )
-    usual = pieces.join(compared_by_hash, "anchor", "left_anti")
-    in_array = (
-        usual.select("anchor", "place", "piece_id", "piece")
+    per_anchor = owners.select("anchor", "piece_id").distinct().groupBy("anchor").count()
+    crowded = per_anchor.where(F.col("count") > max_pieces).select("anchor").checkpoint()
+    any_crowded = not crowded.isEmpty()
+    usual = owners.join(crowded, "anchor", "left_anti") if any_crowded else owners
+    matches = (
+        distinct(usual)
         .repartition("anchor")
         .sortWithinPartitions("anchor", "place")
         .mapInArrow(_compare_pieces(length, keep_first), "piece_id long, runs array<struct<first: long, last: long>>")
     )
-    by_hash = _compare_hashes(pieces.join(compared_by_hash, "anchor", "left_semi"), length, keep_first)
-    matches = in_array.union(by_hash)
+    if any_crowded:
+        rest = distinct(owners.join(crowded, "anchor", "left_semi"))
+        matches = matches.union(_compare_hashes(rest, length, keep_first))
 
     # A piece with several owners repeats as a whole, except its first owner's if that one stays.
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.length("piece") - length).cast("long").alias("last")))
-    shared = pieces.where("owners > 1").select("piece_id", "place")
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("last")))
+    shared = (
+        owners.groupBy("piece_id").agg(F.count("*").alias("owners"), F.min(spot).alias("place")).where("owners > 1")
+    ).select("piece_id", "place")
     runs = (
         owners.select("key", "start", "piece_id", whole.alias("whole"), spot.alias("spot"))
         .join(matches, "piece_id", "left")
@@ -372,7 +373,7 @@ def remove_repeats(
     )
     is_later = F.lit(not keep_first) | (place != F.col("first"))
     judged = (
-        rows.join(copies.where("copies > 1").select("key", "first"), "key", "left")
+        rows.join(copies.select("key", "first"), "key", "left")
         .join(runs, "key", "left")
         .select("id", "text", F.coalesce(F.col("first").isNotNull() & is_later, F.lit(False)).alias("whole"), "runs")
     )

@@ -30,8 +30,9 @@ from starlens.storage import new_folder
 #: Follows the last token of each document.
 END_ID = 1
 
-#: Words whose ids a task keeps; beyond that it starts afresh.
-KNOWN_WORDS = 2_000_000
+#: Words, and pieces of words, whose ids a worker keeps; beyond that it starts afresh.
+KNOWN_WORDS = 1_000_000
+KNOWN_PIECES = 200_000
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
@@ -101,6 +102,8 @@ class WordEncoder:
             found = self._whole.encode_batch_fast(words, add_special_tokens=False)
             return [np.array(f.ids, np.int32).tobytes() for f in found]
         cut = self._pieces_of(words)
+        if len(self._pieces) > KNOWN_PIECES:
+            self._pieces = {}
         new = list({p for pieces in cut for p in pieces if p not in self._pieces})
         for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self._pieces[piece] = np.array(found.ids, np.int32).tobytes()
