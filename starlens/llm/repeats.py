@@ -28,7 +28,7 @@ LENGTH = 400
 GRAM = 50
 
 #: Text in one suffix array.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Anchors with more different pieces than this are compared by string hashes
 #: instead, which spreads them over many tasks.
@@ -141,17 +141,26 @@ def _cut_pieces(length: int, gram: int) -> Callable:
 def string_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Ranks of all strings of ``length`` bytes in sorted order; equal strings have equal ranks.
 
-    Known ranks of shorter strings are combined in pairs until they span ``length``.
+    Ranks of shorter strings are combined, as many as fit into 64 bits, until
+    they span ``length``.
     """
-    rank, span = data.astype(np.int64), 1
+    if len(data) < length:
+        return np.zeros(0, _U64)
+    rank, span, bits = data, 1, 8
     while span < length:
-        step = min(span, length - span)
-        pairs = (rank[:-step] << 32) | rank[step:]
-        order = np.argsort(pairs)
-        new = np.concatenate([[0], np.cumsum(pairs[order][1:] != pairs[order][:-1])])
-        rank = np.empty_like(pairs)
-        rank[order] = new
-        span += step
+        fit = 64 // bits
+        reach = min(length, span * fit)
+        size = len(data) - reach + 1
+        joined = np.zeros(size, _U64)
+        for at in range(0, reach, span):
+            # The last one overlaps the one before it if it would reach too far.
+            at = min(at, reach - span)
+            joined = (joined << _U64(bits)) | rank[at : at + size]
+        order = np.argsort(joined)
+        ordered = joined[order]
+        rank = np.empty(len(joined), _U64)
+        rank[order] = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]])[: len(order)])
+        span, bits = reach, max(1, len(data).bit_length())
     return rank
 
 
