@@ -191,5 +191,10 @@ def drop_low_quality(
     docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text breaks no rule."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
-    return measure_quality(rows, "row", "text", rules).where("kept").select("row.*")
+    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    # The row number keeps the filter where it is: moved below the measures it
+    # would contain each of them many times over.
+    judged = measure_quality(texts, "row", "text", rules).select(
+        "row", "kept", F.monotonically_increasing_id().alias("n")
+    )
+    return judged.where("kept and n >= 0").select("row.*")
