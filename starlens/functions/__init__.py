@@ -8,7 +8,6 @@ from starlens.functions.arithmetic import (
     truncating_div,
 )
 from starlens.functions.calendar import (
-    REPORTING_DATE,
     as_of_date,
     calendar_months,
     calendar_years,
@@ -29,7 +28,6 @@ from starlens.functions.rules import (
 from starlens.functions.text import concat_blank_nulls, percent_text
 
 __all__ = [
-    "REPORTING_DATE",
     "age_group",
     "as_of_date",
     "avg_change",

@@ -14,12 +14,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reporting date of the published figures: the day after the period the star
-# covers (orders run to 2025-06-30). Callers pass ``as_of`` to report at another
-# date, or "today" to follow the clock.
-REPORTING_DATE = "2025-07-01"
-
-
 def as_of_date(as_of: str | dt.date | Column | None = None) -> Column:
     """A date Column for a reference date; ``None`` or "today" is the current date."""
     if isinstance(as_of, Column):

@@ -11,7 +11,6 @@ from starlens.operators.explore import date_extent, dimension_members
 from starlens.operators.measures import (
     Measure,
     breakdown,
-    broadcast_if_bounded,
     count_of,
     distinct_count,
     int_mean,
@@ -36,7 +35,6 @@ __all__ = [
     "NotPublished",
     "against_own_history",
     "breakdown",
-    "broadcast_if_bounded",
     "count_of",
     "date_extent",
     "dimension_members",

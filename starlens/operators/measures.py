@@ -282,23 +282,6 @@ def lines_by_dimension(
     return f.join(d, f["_fk"] == d[dim_key], "left").drop("_fk")
 
 
-# Largest key set broadcast for a line-level membership join. Key-only rows of
-# 8-byte longs, so this bounds the broadcast relation to a few tens of MB.
-MAX_BROADCAST_KEYS = 4_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Marks ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows (``limit`` then ``count``).
-    Beyond the bound no hint is given and the join falls back to a sort-merge
-    join, which adaptive execution can still split when a key is skewed.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def measure_by_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -306,14 +289,14 @@ def measure_by_key(
     measures: Sequence[Measure],
     fact_by: Mapping[str, Column] | None = None,
     dim_key: str | None = None,
-    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Measures per dimension key (and fact periods), aggregated at line level.
 
     For several distinct counts at once, where pre-aggregation cannot shrink the
     fact. Each line is first mapped to its dimension key (NULL when unmatched)
-    by a join with the dimension's key column alone, broadcast when its size is
-    proven small, so the mapping runs inside the scan stage without a shuffle.
+    by a join with the dimension's key column alone. Spark broadcasts that column
+    if its size allows; otherwise adaptive execution splits keys that many lines
+    share.
     The plain measures and the first distinct count share one aggregate (Spark's
     single-distinct plan); every further distinct count is its own pass over the
     deduplicated (key, value) pairs, joined back on the key. That avoids the
@@ -323,7 +306,7 @@ def measure_by_key(
     """
     fact_by = dict(fact_by or {})
     dim_key = dim_key or key
-    keys = broadcast_if_bounded(dim.select(F.col(dim_key).alias("_dk")), max_broadcast_keys)
+    keys = dim.select(F.col(dim_key).alias("_dk"))
     lines = (
         fact.join(keys, fact[key] == keys["_dk"], "left")
         .drop(key)

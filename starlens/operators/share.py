@@ -35,7 +35,7 @@ def share_of_total(
         total = grouped.agg(F.sum(measure)).scalar()
     out = grouped.withColumn(total_name, total)
     pct = F.try_divide(
-        F.col(measure).cast("double"), F.nullif(F.col(total_name), F.lit(0)).cast("double")
-    ) * F.lit(100.0)
+        F.lit(100.0) * F.col(measure), F.nullif(F.col(total_name), F.lit(0)).cast("double")
+    )
     share = percent_text(pct, scale) if as_text else F.round(pct, scale)
     return out.withColumn(share_name, share)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start, order_year
-from starlens.operators.measures import broadcast_if_bounded, measure_by_dimension, total
+from starlens.operators.measures import measure_by_dimension, total
 from starlens.operators.ranking import quantile_bands
 from starlens.plans.common import Source, dated, star_of
 
@@ -67,15 +67,12 @@ def category_mix_per_order(spark: SparkSession, source: Source) -> DataFrame:
     An order is an order number (lines without one are left out); its
     categories are the distinct known categories of its lines, so an order of
     unknown or uncategorised products counts 0. Each line picks up its category
-    from the product keys and categories, broadcast when their number is proven
-    small; the distinct count per order is then Spark's single-distinct
+    from the product keys and categories; the distinct count per order is then Spark's single-distinct
     aggregate, which first spreads each order's (order, category) pairs over
     tasks, so a very large order is no hot spot.
     """
     star = star_of(spark, source)
-    categories = broadcast_if_bounded(
-        star.products.select(F.col("product_key").alias("_pk"), "category")
-    )
+    categories = star.products.select(F.col("product_key").alias("_pk"), "category")
     lines = star.fact.where(F.col("order_number").isNotNull())
     per_order = (
         lines.join(categories, lines["product_key"] == categories["_pk"], "left")

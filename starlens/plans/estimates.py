@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start
-from starlens.operators.measures import breakdown, broadcast_if_bounded, total
+from starlens.operators.measures import breakdown, total
 from starlens.plans.common import Source, dated, star_of
 
 # Sketch sizes (log2 of the register count). 16 gives a relative standard
@@ -49,12 +49,12 @@ def approx_monthly_customers(spark: SparkSession, source: Source) -> DataFrame:
 def approx_product_distincts(spark: SparkSession, source: Source) -> DataFrame:
     """Per joined product key: exact revenue, estimated distinct orders and buyers.
 
-    Each dated line is mapped to its product key through a size-checked
-    broadcast of the product keys (NULL when unknown), then aggregated once;
+    Each dated line is mapped to its product key by a join with
+    the product keys (NULL when unknown), then aggregated once;
     the sketches replace the two distinct-count shuffles.
     """
     star = star_of(spark, source)
-    keys = broadcast_if_bounded(star.products.select(F.col("product_key").alias("_dk")))
+    keys = star.products.select(F.col("product_key").alias("_dk"))
     lines = dated(star.fact).join(keys, F.col("product_key") == keys["_dk"], "left")
     return (
         lines.groupBy(F.col("_dk").alias("product_key"))

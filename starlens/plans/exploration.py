@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.calendar import REPORTING_DATE, as_of_date, calendar_years
+from starlens.functions.calendar import as_of_date, calendar_years
 from starlens.functions.rules import age_group
 from starlens.operators.explore import date_extent, dimension_members
 from starlens.operators.profile import profile_columns, profile_tables
@@ -64,7 +64,7 @@ def order_date_span(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_age_extremes(
-    spark: SparkSession, source: Source, as_of: str | dt.date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: str | dt.date | None = None
 ) -> DataFrame:
     """Oldest and youngest birthdates and their calendar-year ages on ``as_of``."""
     out = date_extent(
@@ -84,7 +84,7 @@ def customer_age_extremes(
 
 
 def customers_by_age(
-    spark: SparkSession, source: Source, as_of: str | dt.date | None = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: str | dt.date | None = None
 ) -> DataFrame:
     """Customer rows per age group on ``as_of`` (every row, ordered or not)."""
     customers = star_of(spark, source).customers

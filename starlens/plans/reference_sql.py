@@ -2,7 +2,7 @@
 
 Each file in ``sql/`` is named after the analysis it checks and is written for
 an engine that sees the three star tables as ``fact_sales``, ``dim_customers``
-and ``dim_products``, with the reporting date 2025-07-01. The test suite runs
+and ``dim_products``. The test suite runs
 them on DuckDB and compares with the Spark results.
 """
 

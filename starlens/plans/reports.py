@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from starlens.functions.arithmetic import ratio_or
 from starlens.functions.calendar import (
-    REPORTING_DATE,
     as_of_date,
     calendar_months,
     calendar_years,
@@ -39,7 +38,7 @@ from starlens.operators.measures import (
     minimum,
     total,
 )
-from starlens.operators.publish import publish_table, read_published
+from starlens.operators.publish import publish_table, read_published, switch_table, write_version
 from starlens.plans.common import Source, dated, star_of
 from starlens.sources.star import Star
 
@@ -64,7 +63,7 @@ def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customer_report_rows(
-    totals: DataFrame, customers: DataFrame, as_of: AsOf = REPORTING_DATE
+    totals: DataFrame, customers: DataFrame, as_of: AsOf = None
 ) -> DataFrame:
     """The fourteen report columns from per-customer totals and the dimension."""
     attrs = customers.select(
@@ -97,7 +96,7 @@ def customer_report_rows(
     )
 
 
-def build_customer_report(star: Star, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+def build_customer_report(star: Star, as_of: AsOf = None) -> DataFrame:
     """Per-customer KPI report over dated lines (not published)."""
     totals = customer_totals(dated(star.fact), star.customers)
     return customer_report_rows(totals, star.customers, as_of)
@@ -123,7 +122,7 @@ def product_totals(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_report_rows(
-    totals: DataFrame, products: DataFrame, as_of: AsOf = REPORTING_DATE
+    totals: DataFrame, products: DataFrame, as_of: AsOf = None
 ) -> DataFrame:
     """The sixteen report columns from per-product totals and the dimension."""
     attrs = products.select(
@@ -155,14 +154,14 @@ def product_report_rows(
     )
 
 
-def build_product_report(star: Star, as_of: AsOf = REPORTING_DATE) -> DataFrame:
+def build_product_report(star: Star, as_of: AsOf = None) -> DataFrame:
     """Per-product KPI report over dated lines (not published)."""
     totals = product_totals(dated(star.fact), star.products)
     return product_report_rows(totals, star.products, as_of)
 
 
 def customer_report(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Build the customer report, publish it as ``report_customers`` and read it back."""
     publish_table(build_customer_report(star_of(spark, source), as_of), CUSTOMER_REPORT_TABLE)
@@ -175,7 +174,7 @@ def customer_report_view(spark: SparkSession, source: Source | None = None) -> D
 
 
 def product_report(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Build the product report, publish it as ``report_products`` and read it back."""
     publish_table(build_product_report(star_of(spark, source), as_of), PRODUCT_REPORT_TABLE)
@@ -188,7 +187,7 @@ def product_report_view(spark: SparkSession, source: Source | None = None) -> Da
 
 
 def sales_by_age_group(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Customer count and revenue per age group of the customer report.
 
@@ -207,11 +206,11 @@ def sales_by_age_group(
 
 
 def publish_star_reports(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Load the star, build both reports and publish them; one row per table written.
 
-    Each table is written in full to a new folder before it replaces the
+    Both tables are written in full to new folders before either replaces its
     previous version, so a failed run leaves the old tables in place and a
     rerun produces the same tables.
     """
@@ -226,6 +225,11 @@ def publish_star_reports(
 
 
 def _publish_both(star: Star, as_of: AsOf) -> list[str]:
-    publish_table(build_customer_report(star, as_of), CUSTOMER_REPORT_TABLE)
-    publish_table(build_product_report(star, as_of), PRODUCT_REPORT_TABLE)
-    return [CUSTOMER_REPORT_TABLE, PRODUCT_REPORT_TABLE]
+    reports = {
+        CUSTOMER_REPORT_TABLE: build_customer_report(star, as_of),
+        PRODUCT_REPORT_TABLE: build_product_report(star, as_of),
+    }
+    written = {name: write_version(report, name) for name, report in reports.items()}
+    for name, location in written.items():
+        switch_table(reports[name].sparkSession, name, location)
+    return list(written)

@@ -12,7 +12,6 @@ from starlens.operators.measures import maximum, measure_by_dimension, minimum,
 from starlens.operators.segment import segment, segment_counts
 from starlens.plans.common import Source, dated, star_of
 from starlens.plans.reports import AsOf
-from starlens.functions.calendar import REPORTING_DATE
 from starlens.sources.star import Star
 
 
@@ -58,7 +57,7 @@ def customer_segment_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def products_by_sales_range(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Product-report rows per revenue band; the unmatched row adds no count.
 
@@ -76,7 +75,7 @@ def products_by_sales_range(
 
 
 def customer_segment_by_country(
-    spark: SparkSession, source: Source, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, source: Source, as_of: AsOf = None
 ) -> DataFrame:
     """Customers and revenue per (country, customer-report segment).
 

@@ -34,8 +34,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from starlens.functions.calendar import REPORTING_DATE
-from starlens.operators.measures import broadcast_if_bounded
 from starlens.operators.publish import publish_table, read_published
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -47,9 +45,6 @@ from starlens.streaming.tables import STATE_PROPERTY, same_keys
 
 AsOf = str | dt.date | None
 
-# Largest number of a batch's (key, value) pairs broadcast to filter the pair
-# history: a long key and a short text value each, a few tens of MB in all.
-MAX_BROADCAST_PAIRS = 1_000_000
 
 # Merged batches whose pair folders are rewritten into one compacted folder.
 COMPACT_EVERY = 16
@@ -67,16 +62,17 @@ class TotalsSpec:
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the marker rows under ``folder`` (one small row per batch)."""
+    """Batch ids of the marker rows under ``folder`` (one small row per batch), as written."""
     try:
         marks = spark.read.parquet(folder)
     except AnalysisException:
         return []
-    return sorted(r["batch_id"] for r in marks.select("batch_id").distinct().collect())
+    written = marks.groupBy("batch_id").agg(F.max("written_at").alias("at")).orderBy("at", "batch_id")
+    return [r["batch_id"] for r in written.collect()]
 
 
 def merged_batches(spark: SparkSession, store: str) -> list[int]:
-    """Ids of the batches already merged into ``store``."""
+    """Ids of the batches already merged into ``store``, in the order of merging."""
     return _batch_ids(spark, f"{store}/ledger")
 
 
@@ -99,8 +95,8 @@ def _pair_history(
     new compaction through the last merged batch and marks it complete.
     """
     marks = f"{store}/compactions_{name}"
-    through = max((b for b in _batch_ids(spark, marks) if b in done), default=None)
-    later = [b for b in done if through is None or b > through]
+    through = max((b for b in _batch_ids(spark, marks) if b in done), key=done.index, default=None)
+    later = done if through is None else done[done.index(through) + 1 :]
     history = _read_batches(spark, f"{store}/pairs_{name}", schema, later)
     if through is not None:
         compacted = spark.read.schema(schema).parquet(f"{store}/compacted_{name}/through={through}")
@@ -154,7 +150,7 @@ def merge_batch(
     if batch_id in done:
         return None
     key = spec.key
-    keys = broadcast_if_bounded(dim.select(F.col(key).alias("_dk")))
+    keys = dim.select(F.col(key).alias("_dk"))
     lines = (
         batch.join(keys, batch[key] == keys["_dk"], "left")
         .drop(key)
@@ -177,12 +173,11 @@ def merge_batch(
         _write_batch(seen, staged, batch_id)
         seen = _read_batches(spark, staged, seen.schema, [batch_id])
         # The history of pairs grows with every batch; the batch's own pairs
-        # are few. A semi-join against the batch's pairs, broadcast when their
-        # number is proven small, narrows the history to the pairs seen again
-        # while it is scanned, so the history is never shuffled.
+        # are few. A semi-join against the batch's pairs narrows the history to
+        # the pairs seen again; if the batch is small enough for Spark to
+        # broadcast, that happens while the history is scanned.
         earlier = _pair_history(spark, store, name, seen.schema, done, compact_every)
-        probe = broadcast_if_bounded(seen, MAX_BROADCAST_PAIRS)
-        again = earlier.join(probe, same_keys(earlier, probe, [key, "value"]), "left_semi")
+        again = earlier.join(seen, same_keys(earlier, seen, [key, "value"]), "left_semi")
         new = seen.join(again, same_keys(seen, again, [key, "value"]), "left_anti")
         _write_batch(new, folder, batch_id)
         fresh = (
@@ -252,7 +247,7 @@ def merge_into_customer_report(
     batch_id: int,
     customers: DataFrame,
     store: str,
-    as_of: AsOf = REPORTING_DATE,
+    as_of: AsOf = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_customers``; returns the report."""
@@ -274,7 +269,7 @@ def merge_into_product_report(
     batch_id: int,
     products: DataFrame,
     store: str,
-    as_of: AsOf = REPORTING_DATE,
+    as_of: AsOf = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_products``; returns the report."""

@@ -26,8 +26,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.calendar import REPORTING_DATE, month_start
-from starlens.operators.measures import broadcast_if_bounded
+from starlens.functions.calendar import month_start
 from starlens.operators.publish import read_published
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -232,16 +231,22 @@ def streaming_daily_product_sales(
 def _keyed_lines(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Stream lines with ``key`` replaced by the dimension's key (NULL when unknown).
 
-    A stream-static join with the dimension's key column, broadcast when its
-    size is proven small.
+    A stream-static join with the dimension's key column, which Spark
+    broadcasts if its size allows.
     """
-    keys = broadcast_if_bounded(dim.select(F.col(key).alias("_dk")))
+    keys = dim.select(F.col(key).alias("_dk"))
     joined = lines.join(keys, lines[key] == keys["_dk"], "left")
     return joined.drop(key).withColumnRenamed("_dk", key)
 
 
+def _dated_source(path: str, as_of: AsOf) -> str:
+    """Names the state of a report with dated columns: another date rebuilds all its rows."""
+    day = dt.date.today() if as_of is None or as_of == "today" else as_of
+    return f"{path} as of {day}"
+
+
 def streaming_customer_report(
-    spark: SparkSession, path: str, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, path: str, as_of: AsOf = None
 ) -> DataFrame:
     """The customer report, kept current in ``report_customers`` as lines stream in."""
     customers = read_table(spark, path, DIM_CUSTOMERS)
@@ -255,14 +260,14 @@ def streaming_customer_report(
     )
     run_to_table(
         agg, CUSTOMER_REPORT_TABLE, ["customer_key"],
-        table_state(spark, "streaming_customer_report", path, CUSTOMER_REPORT_TABLE),
+        table_state(spark, "streaming_customer_report", _dated_source(path, as_of), CUSTOMER_REPORT_TABLE),
         lambda df: customer_report_rows(df, customers, as_of),
     )
     return read_published(spark, CUSTOMER_REPORT_TABLE)
 
 
 def streaming_product_report(
-    spark: SparkSession, path: str, as_of: AsOf = REPORTING_DATE
+    spark: SparkSession, path: str, as_of: AsOf = None
 ) -> DataFrame:
     """The product report, kept current in ``report_products`` as lines stream in."""
     products = read_table(spark, path, DIM_PRODUCTS)
@@ -291,6 +296,6 @@ def streaming_product_report(
 
     run_to_table(
         agg, PRODUCT_REPORT_TABLE, ["product_key"],
-        table_state(spark, "streaming_product_report", path, PRODUCT_REPORT_TABLE), shape,
+        table_state(spark, "streaming_product_report", _dated_source(path, as_of), PRODUCT_REPORT_TABLE), shape,
     )
     return read_published(spark, PRODUCT_REPORT_TABLE)

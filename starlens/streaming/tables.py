@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.publish import publish_table, table_properties
+from starlens.storage import shared_root
 
 # Table property naming the state folder of the job that keeps the table.
 STATE_PROPERTY = "starlens.state"
@@ -53,24 +54,10 @@ def upsert_table(
     publish_table(kept.unionByName(changed.select(*current.columns)), name, root, properties)
 
 
-def state_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and merge state.
-
-    The cluster names it in ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory); otherwise the warehouse folder holds it.
-    """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    root = conf or spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_state"
-    return root.rstrip("/")
-
-
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """State folder of ``job`` reading ``source``: one per (job, source) pair."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return f"{state_root(spark)}/{job}/{tag}"
-
+    return f"{shared_root(spark)}/{job}/{tag}"
 
 
 def table_state(spark: SparkSession, job: str, source: str, table: str) -> str:

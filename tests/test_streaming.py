@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_rows, spark_rows
 from conftest import data_dir
+from starlens.operators.publish import NotPublished, publish_table, read_published
 from starlens.plans.reference_sql import reference_sql
+from starlens.plans.reports import build_customer_report, build_product_report
+from starlens.sources import load_star
 from starlens.sources.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, read_table
 from starlens.streaming import jobs
 from starlens.streaming.incremental import (
@@ -77,6 +80,16 @@ def test_stream_rebuilds_a_table_missing_from_the_catalog(spark, split_star):
     assert_same_rows(spark_rows(result), expected)
 
 
+REPORTS = {"customer_report": build_customer_report, "product_report": build_product_report}
+
+
+def expected(spark, src, name):
+    """Rows of the batch analysis ``name`` over the whole fact table."""
+    if name in REPORTS:
+        return spark_rows(REPORTS[name](load_star(spark, src)))
+    return duckdb_rows(src, reference_sql(name))
+
+
 @pytest.mark.parametrize(
     "job, reference",
     [
@@ -96,9 +109,9 @@ def test_stream_resumes_without_loss_or_double_count(spark, split_star, job, ref
     getattr(jobs, job)(spark, folder)
     write_parts(parts, folder, [2, 3])
     result = getattr(jobs, job)(spark, folder)
-    assert_same_rows(spark_rows(result), duckdb_rows(src, reference_sql(reference)))
+    assert_same_rows(spark_rows(result), expected(spark, src, reference))
     again = getattr(jobs, job)(spark, folder)
-    assert_same_rows(spark_rows(again), duckdb_rows(src, reference_sql(reference)))
+    assert_same_rows(spark_rows(again), expected(spark, src, reference))
 
 
 @pytest.mark.parametrize(
@@ -117,7 +130,7 @@ def test_incremental_merge_counts_each_batch_once(spark, split_star, merge, dim_
         report = merge(spark, batch, i, dim, store)
         if i == 1:
             report = merge(spark, batch, i, dim, store)
-    assert_same_rows(spark_rows(report), duckdb_rows(src, reference_sql(reference)))
+    assert_same_rows(spark_rows(report), expected(spark, src, reference))
 
 
 @pytest.mark.parametrize("compact_every", [1, 2])
@@ -134,4 +147,35 @@ def test_incremental_merge_with_compacted_history(spark, split_star, compact_eve
                 spark, batch, i, dim, store, compact_every=compact_every
             )
     assert glob.glob(f"{store}/compactions_total_orders/batch_id=*")
-    assert_same_rows(spark_rows(report), duckdb_rows(src, reference_sql("product_report")))
+    assert_same_rows(spark_rows(report), expected(spark, src, "product_report"))
+
+
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_merge_order_need_not_follow_batch_ids(spark, split_star, compact_every):
+    src, _, parts = split_star
+    dim = read_table(spark, src, DIM_CUSTOMERS)
+    store = tempfile.mkdtemp(prefix="run-merge-")
+    for i, batch in zip([5, 3, 9, 1], parts):
+        report = merge_into_customer_report(spark, batch, i, dim, store, compact_every=compact_every)
+    assert_same_rows(spark_rows(report), expected(spark, src, "customer_report"))
+
+
+def test_stream_rebuilds_a_table_that_another_job_replaced(spark, split_star):
+    src, _, _ = split_star
+    jobs.streaming_customer_report(spark, src)
+    publish_table(spark.range(3), "report_customers")
+    again = jobs.streaming_customer_report(spark, src)
+    assert_same_rows(spark_rows(again), expected(spark, src, "customer_report"))
+
+
+def test_stream_follows_a_changed_reference_date(spark, split_star):
+    src, _, _ = split_star
+    jobs.streaming_customer_report(spark, src, as_of="2025-07-01")
+    later = jobs.streaming_customer_report(spark, src, as_of="2030-07-01")
+    whole = build_customer_report(load_star(spark, src), "2030-07-01")
+    assert_same_rows(spark_rows(later), spark_rows(whole))
+
+
+def test_a_table_that_was_never_published_cannot_be_read(spark):
+    with pytest.raises(NotPublished):
+        read_published(spark, "report_of_nothing")
