@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starlens.llm.corpus import read_table
 from starlens.storage import new_folder, shared_root
@@ -111,19 +112,32 @@ def _anchor_counts(length: int, gram: int) -> Callable:
 
 
 def _cut_pieces(length: int, gram: int) -> Callable:
-    """Cuts from each text the pieces whose strings share one of its repeated ``anchors``."""
+    """Cuts from each text the pieces whose strings share one of its repeated ``anchors``.
+
+    Texts come in order of place. Of equal pieces in a task, only the first
+    carries its bytes. ``folds`` says that the anchor occurs twice in the piece,
+    without which no two strings of the piece can be equal.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             columns = (batch.column(n) for n in ("key", "first", "text", "anchors"))
             for key, first_id, text, repeated in zip(*columns):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                anchors, _ = string_anchors(data, length, gram)
+                anchors, grams = string_anchors(data, length, gram)
                 first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]]))
                 last = np.append(first[1:], len(anchors)) - 1
                 wanted = np.isin(anchors[first], repeated.values.to_numpy().view(_U64))
                 first, last = first[wanted], last[wanted]
-                pieces = [data[a : b + length].tobytes() for a, b in zip(first, last)]
+                ids, pieces, folds = [], [], []
+                for a, b in zip(first.tolist(), last.tolist()):
+                    piece = data[a : b + length].tobytes()
+                    piece_id = xxh3_64_intdigest(piece)
+                    ids.append(piece_id)
+                    pieces.append(None if piece_id in seen else piece)
+                    seen.add(piece_id)
+                    folds.append(np.count_nonzero(grams[a : b + length - gram + 1] == anchors[a]) > 1)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "key": pa.repeat(key, len(first)),
@@ -131,6 +145,8 @@ def _cut_pieces(length: int, gram: int) -> Callable:
                         "start": pa.array(first, pa.int64()),
                         "last": pa.array(last - first, pa.int64()),
                         "anchor": pa.array(anchors[first].view(np.int64)),
+                        "piece_id": pa.array(np.array(ids, _U64).view(np.int64)),
+                        "folds": pa.array(folds, pa.bool_()),
                         "piece": pa.array(pieces, pa.binary()),
                     }
                 )
@@ -192,7 +208,10 @@ _RUNS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
 
 
 def _compare_pieces(length: int, keep_first: bool) -> Callable:
-    """Finds repeated strings among pieces that come sorted by anchor and place."""
+    """Finds repeated strings among pieces that come sorted by anchor and place.
+
+    Of equal pieces the first counts.
+    """
 
     def matches(ids: list[int], pieces: list[bytes]) -> pa.RecordBatch:
         earlier, later = matched_strings(pieces, length)
@@ -203,13 +222,19 @@ def _compare_pieces(length: int, keep_first: bool) -> Callable:
         )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, pieces, size, anchor = [], [], 0, None
+        ids, pieces, size, anchor, seen = [], [], 0, None, set()
         for batch in batches:
             for new, piece_id, piece in zip(*(batch.column(n).to_pylist() for n in ("anchor", "piece_id", "piece"))):
-                if new != anchor and size >= BLOCK_BYTES:
-                    yield matches(ids, pieces)
-                    ids, pieces, size = [], [], 0
-                anchor, size = new, size + len(piece)
+                if new != anchor:
+                    seen = set()
+                    if size >= BLOCK_BYTES:
+                        yield matches(ids, pieces)
+                        ids, pieces, size = [], [], 0
+                    anchor = new
+                if piece_id in seen:
+                    continue
+                seen.add(piece_id)
+                size += len(piece)
                 ids.append(piece_id)
                 pieces.append(piece)
         if pieces:
@@ -296,8 +321,9 @@ def remove_repeats(
     a cut can fall inside a character. Strings are judged on the texts as they
     come. Rows that share id and text share their result.
 
-    Texts and pieces are told apart by two 64-bit hashes, other strings by their
-    bytes or, for anchors with more than ``max_pieces`` pieces, by one.
+    Texts are told apart by two 64-bit hashes, pieces by one beside their anchor,
+    other strings by their bytes or, for anchors with more than ``max_pieces``
+    pieces, by one.
     """
     spark = docs.sparkSession
     shared_root(spark)
@@ -330,27 +356,39 @@ def remove_repeats(
     )
     wanted = anchors.join(repeated, "anchor").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     texts = long_rows.groupBy("key").agg(F.first("text").alias("text"), F.min(place).alias("first"))
-    texts.join(wanted, "key").mapInArrow(
-        _cut_pieces(length, gram), f"key {key_type}, first {place_type}, start long, last long, anchor long, piece binary"
-    ).withColumn("piece_id", F.xxhash64("anchor", "piece")).write.parquet(piece_folder)
+    texts.join(wanted, "key").sortWithinPartitions("first", "key").mapInArrow(
+        _cut_pieces(length, gram),
+        f"key {key_type}, first {place_type}, start long, last long, anchor long, piece_id long, folds boolean, piece binary",
+    ).write.parquet(piece_folder)
 
     owners = spark.read.parquet(piece_folder)
     spot = F.struct("first", "key", "start")
-    distinct = lambda rows: rows.groupBy("anchor", "piece_id").agg(
-        F.first("piece").alias("piece"), F.min(spot).alias("place")
+    pieces = owners.where("piece is not null").select("anchor", "piece_id", "piece", spot.alias("place"))
+    per_anchor = (
+        owners.groupBy("anchor", "piece_id")
+        .agg(F.max("folds").alias("folds"))
+        .groupBy("anchor")
+        .agg(F.count("*").alias("n"), F.max("folds").alias("folds"))
     )
-    per_anchor = owners.select("anchor", "piece_id").distinct().groupBy("anchor").count()
-    crowded = per_anchor.where(F.col("count") > max_pieces).select("anchor").checkpoint()
+    crowded = per_anchor.where(F.col("n") > max_pieces).select("anchor").checkpoint()
     any_crowded = not crowded.isEmpty()
-    usual = owners.join(crowded, "anchor", "left_anti") if any_crowded else owners
+    usual = pieces.join(crowded, "anchor", "left_anti") if any_crowded else pieces
+    # An anchor whose pieces are all equal has nothing to compare, unless they fold.
+    differing = per_anchor.where("n > 1 or folds").select("anchor")
     matches = (
-        distinct(usual)
-        .repartition("anchor")
+        # A semi-join keeps the partitions of its left side.
+        usual.repartition("anchor")
+        .join(differing, "anchor", "left_semi")
         .sortWithinPartitions("anchor", "place")
+        .select("anchor", "piece_id", "piece")
         .mapInArrow(_compare_pieces(length, keep_first), "piece_id long, runs array<struct<first: long, last: long>>")
     )
     if any_crowded:
-        rest = distinct(owners.join(crowded, "anchor", "left_semi"))
+        rest = (
+            pieces.join(crowded, "anchor", "left_semi")
+            .groupBy("anchor", "piece_id")
+            .agg(F.first("piece").alias("piece"), F.min("place").alias("place"))
+        )
         matches = matches.union(_compare_hashes(rest, length, keep_first))
 
     # A piece with several owners repeats as a whole, except its first owner's if that one stays.
