@@ -372,7 +372,12 @@ def remove_repeats(
     )
     crowded = per_anchor.where(F.col("n") > max_pieces).select("anchor").checkpoint()
     any_crowded = not crowded.isEmpty()
-    usual = pieces.join(crowded, "anchor", "left_anti") if any_crowded else pieces
+    usual = pieces
+    if any_crowded:
+        # Joined by its complement: rows partitioned by the anchor itself would count as
+        # repartitioned below, and Spark may still split the partitions of a join.
+        complement = F.bitwise_not("anchor")
+        usual = pieces.join(crowded.select(complement.alias("other")), complement == F.col("other"), "left_anti")
     # An anchor whose pieces are all equal has nothing to compare, unless they fold.
     differing = per_anchor.where("n > 1 or folds").select("anchor")
     matches = (
