@@ -28,6 +28,15 @@ def _unknown_key_lines(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return per_key.join(keys, per_key[key] == keys["_dk"], "left_anti")
 
 
+def _fingerprints(fact: DataFrame) -> DataFrame:
+    """128 bits for each line, by which to tell lines apart with less to shuffle.
+
+    Hashing skips NULLs, so their places are hashed too.
+    """
+    values = [*FACT_COLUMNS, *[F.col(c).isNull() for c in FACT_COLUMNS]]
+    return fact.select(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
 def _check(name: str, frame: DataFrame, value) -> DataFrame:
     return frame.select(
         F.lit(name).alias("check_name"),
@@ -49,7 +58,7 @@ def integrity_checks(star: Star) -> DataFrame:
         ).alias("mismatch"),
         F.count(F.lit(1)).alias("rows"),
     )
-    distinct_rows = fact.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = _fingerprints(fact).distinct().agg(F.count(F.lit(1))).scalar()
     unknown_customer = _unknown_key_lines(fact, star.customers, "customer_key").agg(
         F.sum("lines").alias("n")
     )

@@ -46,8 +46,12 @@ from starlens.streaming.tables import STATE_PROPERTY, table_state, upsert_table
 
 AsOf = str | dt.date | None
 
+#: Files in one micro-batch, so that a first run over a long history proceeds in
+#: steps and a failure repeats only the last of them.
+MAX_FILES = 1_000
 
-def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """``fact_sales`` under ``path`` as a stream of order lines in file order.
 
     A table stored as a folder of files is streamed file by file; a table stored
@@ -169,9 +173,11 @@ def _dated(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("order_date").isNotNull())
 
 
-def streaming_sales_by_month(spark: SparkSession, path: str, table: str = "live_sales_by_month") -> DataFrame:
+def streaming_sales_by_month(
+    spark: SparkSession, path: str, table: str = "live_sales_by_month", max_files_per_trigger: int | None = MAX_FILES
+) -> DataFrame:
     """Monthly revenue, exact distinct buyers and units, kept current in ``table``."""
-    lines = _dated(fact_stream(spark, path)).withColumn(
+    lines = _dated(fact_stream(spark, path, max_files_per_trigger)).withColumn(
         "order_date", month_start(F.col("order_date"))
     )
     agg = _with_distinct_counts(
@@ -187,9 +193,11 @@ def streaming_sales_by_month(spark: SparkSession, path: str, table: str = "live_
     return read_published(spark, table)
 
 
-def streaming_kpi_totals(spark: SparkSession, path: str, table: str = "live_kpi_totals") -> DataFrame:
+def streaming_kpi_totals(
+    spark: SparkSession, path: str, table: str = "live_kpi_totals", max_files_per_trigger: int | None = MAX_FILES
+) -> DataFrame:
     """Line count, revenue, units, distinct orders and buyers, kept current in ``table``."""
-    lines = fact_stream(spark, path).withColumn("_one", F.lit(1).cast("bigint"))
+    lines = fact_stream(spark, path, max_files_per_trigger).withColumn("_one", F.lit(1).cast("bigint"))
     agg = _with_distinct_counts(
         lines, [],
         sums={
@@ -211,10 +219,10 @@ def streaming_kpi_totals(spark: SparkSession, path: str, table: str = "live_kpi_
 
 
 def streaming_daily_product_sales(
-    spark: SparkSession, path: str, table: str = "live_daily_product_sales"
+    spark: SparkSession, path: str, table: str = "live_daily_product_sales", max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """Per (day, product key): line count, units and revenue, kept current in ``table``."""
-    lines = _dated(fact_stream(spark, path))
+    lines = _dated(fact_stream(spark, path, max_files_per_trigger))
     agg = lines.groupBy("order_date", "product_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("total_quantity"),
@@ -246,11 +254,11 @@ def _dated_source(path: str, as_of: AsOf) -> str:
 
 
 def streaming_customer_report(
-    spark: SparkSession, path: str, as_of: AsOf = None
+    spark: SparkSession, path: str, as_of: AsOf = None, max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """The customer report, kept current in ``report_customers`` as lines stream in."""
     customers = read_table(spark, path, DIM_CUSTOMERS)
-    lines = _keyed_lines(_dated(fact_stream(spark, path)), customers, "customer_key")
+    lines = _keyed_lines(_dated(fact_stream(spark, path, max_files_per_trigger)), customers, "customer_key")
     agg = _with_distinct_counts(
         lines, ["customer_key"],
         sums={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
@@ -267,11 +275,11 @@ def streaming_customer_report(
 
 
 def streaming_product_report(
-    spark: SparkSession, path: str, as_of: AsOf = None
+    spark: SparkSession, path: str, as_of: AsOf = None, max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """The product report, kept current in ``report_products`` as lines stream in."""
     products = read_table(spark, path, DIM_PRODUCTS)
-    lines = _keyed_lines(_dated(fact_stream(spark, path)), products, "product_key")
+    lines = _keyed_lines(_dated(fact_stream(spark, path, max_files_per_trigger)), products, "product_key")
     line_price = F.col("sales_amount").cast("double") / F.nullif(
         F.col("quantity"), F.lit(0)
     ).cast("double")

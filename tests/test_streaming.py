@@ -108,7 +108,7 @@ def test_stream_resumes_without_loss_or_double_count(spark, split_star, job, ref
     write_parts(parts, folder, [0, 1])
     getattr(jobs, job)(spark, folder)
     write_parts(parts, folder, [2, 3])
-    result = getattr(jobs, job)(spark, folder)
+    result = getattr(jobs, job)(spark, folder, max_files_per_trigger=1)
     assert_same_rows(spark_rows(result), expected(spark, src, reference))
     again = getattr(jobs, job)(spark, folder)
     assert_same_rows(spark_rows(again), expected(spark, src, reference))
