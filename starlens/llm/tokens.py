@@ -34,6 +34,9 @@ END_ID = 1
 KNOWN_WORDS = 1_000_000
 KNOWN_PIECES = 200_000
 
+#: Pieces encoded in one go.
+PIECES_AT_ONCE = 1_000
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
@@ -105,8 +108,16 @@ class WordEncoder:
         if len(self._pieces) > KNOWN_PIECES:
             self._pieces = {}
         new = list({p for pieces in cut for p in pieces if p not in self._pieces})
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._pieces[piece] = np.array(found.ids, np.int32).tobytes()
+        # One call for many pieces: a result object for each would cost more than its encoding.
+        groups = [new[k : k + PIECES_AT_ONCE] for k in range(0, len(new), PIECES_AT_ONCE)]
+        found = self._tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
+        for group, codes in zip(groups, found):
+            data = np.array(codes.ids, np.int32).tobytes()
+            ends = np.searchsorted(np.array(codes.word_ids), np.arange(len(group)), "right") * 4
+            start = 0
+            for piece, end in zip(group, ends.tolist()):
+                self._pieces[piece] = data[start:end]
+                start = end
         return [b"".join([self._pieces[p] for p in pieces]) for pieces in cut]
 
     def _places(self, words: pa.Array) -> np.ndarray:
