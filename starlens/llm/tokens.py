@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -40,6 +41,11 @@ PIECES_AT_ONCE = 1_000
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
+#: Characters beyond ASCII that are white space, or that a normalizer may turn into some.
+WIDE_SPACE = regex.compile(
+    "[%s]" % "".join(c for c in map(chr, range(0x80, 0x10000)) if regex.search(r"\s", unicodedata.normalize("NFKC", c)))
+)
+
 
 def default_tokenizer() -> str:
     """The tokenizer file used unless a caller names another."""
@@ -85,13 +91,20 @@ class WordEncoder:
         self._ids = np.array([], np.int32)
         self._ends = np.array([0], np.int64)
 
+    def _normalized(self, words: list[str]) -> list[str]:
+        normalize = self._whole.normalizer.normalize_str
+        # White space in a word, or as a word, would shift the words after it.
+        alone = {w: normalize(w) for w in words if WIDE_SPACE.search(w)}
+        plain = [w for w in words if w not in alone]
+        together = normalize("\n".join(plain)).split(" ")
+        if len(together) != len(plain):
+            return [normalize(w) for w in words]
+        rest = iter(together)
+        return [alone[w] if w in alone else next(rest) for w in words] if alone else together
+
     def _pieces_of(self, words: list[str]) -> list[list[str]]:
-        normalizer = self._whole.normalizer
-        if normalizer:
-            together = normalizer.normalize_str("\n".join(words)).split(" ")
-            # White space inside a word would shift the words after it.
-            fits = len(together) == len(words)
-            words = together if fits else [normalizer.normalize_str(w) for w in words]
+        if self._whole.normalizer:
+            words = self._normalized(words)
         cut: list[list[str]] = [[]]
         for piece in self._cut("\n".join(words)):
             if piece == "\n":

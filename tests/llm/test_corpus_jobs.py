@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starlens.llm.decontamination import benchmark_matches, drop_contaminated
@@ -16,7 +17,14 @@ from starlens.llm.mixing import mix_sources, mixed_documents
 from starlens.llm.repeats import remove_repeats, string_ranks
 from starlens.llm.secrets import find_secrets, scan_secrets
 from starlens.llm import simhash
-from starlens.llm.tokens import default_tokenizer, length_histogram, limit_totals, read_positions, write_tokens
+from starlens.llm.tokens import (
+    WordEncoder,
+    default_tokenizer,
+    length_histogram,
+    limit_totals,
+    read_positions,
+    write_tokens,
+)
 from starlens.llm.urls import PAGE_RULES, filter_urls
 from starlens.storage import new_folder
 
@@ -65,6 +73,16 @@ def test_token_files_give_back_every_text(spark, make_docs):
     assert kept.docs_within == sum(len(t) <= 3 for _, t in ids)
 
 
+def test_wide_spaces_leave_other_words_alone():
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(default_tokenizer())
+    text = "cat \u00a0 dog 10\u00a0000 end"
+    ids, counts = WordEncoder(default_tokenizer()).encode(pa.array([text, "dog"]))
+    want = [plain.encode(t, add_special_tokens=False).ids for t in (text, "dog")]
+    assert (ids.tolist(), counts.tolist()) == (want[0] + want[1], [len(w) for w in want])
+
+
 def test_first_copy_of_a_line_stays(make_docs):
     line = "one two  three four five"
     docs = make_docs([(2, f"a\n{line}"), (1, f"{line.upper()}\nb"), (3, None), (4, f"x\n{line}\ny\n{line}"), (None, line)])
