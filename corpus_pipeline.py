@@ -9,13 +9,14 @@ the one before it has written, so a run that fails repeats one stage only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.llm.corpus import read_table
 from starlens.llm.decontamination import drop_contaminated
 from starlens.llm.mixing import mixed_documents
 from starlens.llm.quality import drop_low_quality
 from starlens.llm.simhash import drop_near_duplicates
-from starlens.llm.tokens import read_positions, write_tokens
+from starlens.llm.tokens import file_number, read_positions, write_tokens
 from starlens.storage import new_folder
 
 
@@ -40,9 +41,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place, length and checksum of each document in the token files written."""
+    """Place, length and checksum of each document in the token files written.
+
+    ``docs`` are read from Parquet files, whose order the token files keep.
+    """
     target = new_folder(spark, "training-tokens")
-    write_tokens(docs, target)
+    write_tokens(docs, target, order=[file_number(), F.col("_metadata.row_index")])
     return read_positions(spark, target)
 
 

@@ -1,7 +1,7 @@
 """Token ids of documents: a compact file format and exact counts per length.
 
-The files are Parquet with one row per document, in ascending id order, and the
-columns ``doc_id``, ``n_tokens`` and ``tokens`` (the ids, end id last).
+The files are Parquet with one row per document, in ascending id order unless
+the caller gives another, and the columns ``doc_id``, ``n_tokens`` and ``tokens`` (the ids, end id last).
 Repeating ids are dictionary-encoded and the rest delta-encoded; row groups are
 small and carry page indexes, so a reader of a few documents or of the counts
 alone touches little else.
@@ -13,14 +13,14 @@ import json
 import os
 import unicodedata
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -197,16 +197,24 @@ def write_tokens(
     end_id: int = END_ID,
     id_column: str = "doc_id",
     text_column: str = "text",
+    order: Sequence[Column] | None = None,
 ) -> None:
     """Encodes every text and writes the token files to ``folder``, which must be new.
 
-    A null text counts as empty and has only the end id. Null ids come first;
-    rows that share an id stay, one after the other.
+    A null text counts as empty and has only the end id. Documents stand in the
+    ``order`` of these columns of ``docs``, by default that of their ids: null
+    ids come first; rows that share an id stay, one after the other.
     """
-    ids = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    # By default, the second key splits an id that very many rows share.
+    order = order or [F.col(id_column), F.xxhash64(text_column)]
+    keys = [f"key_{k}" for k in range(len(order))]
+    ids = docs.select(
+        F.col(id_column).alias("doc_id"),
+        F.col(text_column).alias("text"),
+        *(column.alias(key) for column, key in zip(order, keys)),
+    )
     kind = ids.schema["doc_id"].dataType.simpleString()
-    # The second key splits an id that very many rows share.
-    ordered = ids.orderBy(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
+    ordered = ids.orderBy(*(F.col(key).asc_nulls_first() for key in keys)).drop(*keys)
     tokens = ordered.mapInArrow(
         _encoded(tokenizer or default_tokenizer(), end_id, True),
         f"doc_id {kind}, n_tokens long, tokens array<int>",
@@ -233,6 +241,11 @@ def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def file_number() -> Column:
+    """Number of the Parquet file that a row was read from; it follows the partitions written."""
+    return F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+
+
 def read_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Per document of the token files: ``doc_id, start, n_tokens, ids_crc32``.
 
@@ -240,8 +253,8 @@ def read_positions(spark: SparkSession, folder: str) -> DataFrame:
     checksum of its ids as little-endian unsigned 32-bit integers.
     """
     files = spark.read.parquet(folder)
-    number = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
-    # Reads only the counts. One row per file, whose number follows the partitions.
+    number = file_number()
+    # Reads only the counts. One row per file.
     sizes = files.groupBy(number.alias("file")).agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))

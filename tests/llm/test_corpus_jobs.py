@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import write_token_files
 from starlens.llm.decontamination import benchmark_matches, drop_contaminated
 from starlens.llm.graph import connected_components
 from starlens.llm.lines import drop_repeated_lines
@@ -83,6 +84,16 @@ def test_wide_spaces_leave_other_words_alone():
     assert (ids.tolist(), counts.tolist()) == (want[0] + want[1], [len(w) for w in want])
 
 
+def test_training_order_stays_in_token_files(spark, make_docs):
+    docs = make_docs([(i, f"text {i}") for i in range(300)], ["abc"[i % 3] for i in range(300)])
+    folder = new_folder(spark, "mixed")
+    mixed_documents(docs).write.parquet(folder)
+    written = write_token_files(spark, spark.read.parquet(folder), folder).orderBy("start")
+    mixed = [r.doc_id for r in mixed_documents(docs).collect()]
+    assert mixed != sorted(mixed)
+    assert [r.doc_id for r in written.collect()] == mixed
+
+
 def test_first_copy_of_a_line_stays(make_docs):
     line = "one two  three four five"
     docs = make_docs([(2, f"a\n{line}"), (1, f"{line.upper()}\nb"), (3, None), (4, f"x\n{line}\ny\n{line}"), (None, line)])
