@@ -9,6 +9,7 @@ signing algorithm. Random strings of the same alphabet do not pass.
 from __future__ import annotations
 
 import binascii
+import bisect
 import json
 import re
 from collections.abc import Iterable, Iterator
@@ -39,11 +40,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-#: Base64 of an ASN.1 sequence starts with M, of the OpenSSH mark with b3Bl.
-#: Encodings may be wrapped into lines.
+#: Base64 of an ASN.1 sequence starts with M, of the OpenSSH mark with b3Bl. An
+#: escaped line end or tab may stand before it.
 BASE64_KEY = re.compile(
-    r"(?<![A-Za-z0-9+/])(?:M[A-Za-z0-9]|b3Bl)[A-Za-z0-9+/]{28,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}"
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:M[A-Za-z0-9]|b3Bl)[A-Za-z0-9+/]{28,}"
 )
+#: Encodings may be wrapped into lines, which may be indented, and their ends escaped.
+BASE64_LINE = re.compile(r"([A-Za-z0-9+/]+)(?:[ \t]*(?:\r?\n|(?:\\+r)?\\+n)(?:[ \t]|\\+t)*)?")
+PADDING = re.compile("={0,2}")
 HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{40,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])e[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
@@ -51,7 +55,7 @@ OPENSSH_MARK = b"openssh-key-v1\0"
 SEQUENCE, INTEGER, OCTETS = 0x30, 0x02, 0x04
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+def _element(data: memoryview, at: int) -> tuple[int, int, int] | None:
     """Tag, content start and end of the ASN.1 element at ``at``, if it fits in ``data``."""
     if at + 2 > len(data):
         return None
@@ -64,7 +68,7 @@ def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
     return (tag, start, start + size) if start + size <= len(data) else None
 
 
-def _asn1_key_size(data: bytes) -> int | None:
+def _asn1_key_size(data: memoryview) -> int | None:
     """Bytes of the private key that ``data`` starts with.
 
     A private key is a sequence of a small version number and elements that
@@ -87,9 +91,9 @@ def _asn1_key_size(data: bytes) -> int | None:
     return end if len(tags) > 2 and tags[1] == INTEGER or OCTETS in tags[1:3] else None
 
 
-def _openssh_key_size(data: bytes) -> int | None:
+def _openssh_key_size(data: memoryview) -> int | None:
     """Bytes of the OpenSSH private key at the start of ``data``: strings with length prefixes."""
-    if not data.startswith(OPENSSH_MARK):
+    if data[: len(OPENSSH_MARK)] != OPENSSH_MARK:
         return None
     at = len(OPENSSH_MARK)
     for field in range(6):  # cipher, derivation, its options, count of keys, public, private
@@ -100,28 +104,49 @@ def _openssh_key_size(data: bytes) -> int | None:
     return at if at <= len(data) else None
 
 
-def _key_end(found: re.Match[str], is_hex: bool) -> int | None:
-    """Where in the text the key that ``found`` starts with ends."""
-    code = re.sub(r"[\r\n=]", "", found[0])
-    unit, size = (2, 1) if is_hex else (4, 3)
-    try:
-        data = (binascii.unhexlify if is_hex else binascii.a2b_base64)(code[: len(code) // unit * unit])
-        if not is_hex and (rest := len(code) % 4) > 1:
-            data += binascii.a2b_base64(code[-rest:] + "=" * (4 - rest))
-    except binascii.Error:
-        return None
-    end = _asn1_key_size(data) or _openssh_key_size(data)
-    if end is None:
-        return None
-    # As many characters as the key's bytes take, line ends not counted.
-    chars, at = -(-end * unit // size), found.start()
-    if not is_hex and end == len(data):
-        return found.end()
-    for at in range(found.start(), found.end()):
-        chars -= found.string[at] not in "\r\n"
-        if not chars:
-            break
-    return at + 1
+def _key_size(data: memoryview) -> int | None:
+    return _asn1_key_size(data) or _openssh_key_size(data)
+
+
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in base64.
+
+    Lines that follow each other are joined and decoded once for each of the
+    four ways to group their characters; each line may start a key.
+    """
+    at = 0
+    while found := BASE64_KEY.search(text, at):
+        at = found.start()
+        places, firsts, lines, size = [], [], [], 0
+        while line := BASE64_LINE.match(text, at):
+            places.append(at)
+            firsts.append(size)
+            lines.append(line[1])
+            size += len(line[1])
+            at = line.end()
+        code, decoded, done = "".join(lines), {}, 0
+        for place, first in zip(places, firsts):
+            if first < done or not BASE64_KEY.match(text, place):
+                continue
+            shift = first % 4
+            if shift not in decoded:
+                # A single character over stands for no byte.
+                whole = code[shift : size - ((size - shift) % 4 == 1)]
+                decoded[shift] = memoryview(binascii.a2b_base64(whole + "=" * (-len(whole) % 4)))
+            n_bytes = _key_size(decoded[shift][first // 4 * 3 :])
+            if n_bytes is None:
+                continue
+            done = first - (-n_bytes * 4 // 3)
+            last = bisect.bisect_left(firsts, done) - 1
+            yield place, PADDING.match(text, places[last] + done - firsts[last]).end()
+
+
+def _hex_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each private key in hex digits."""
+    for found in HEX_KEY.finditer(text):
+        n_bytes = _key_size(memoryview(binascii.unhexlify(found[0][: len(found[0]) // 2 * 2])))
+        if n_bytes is not None:
+            yield found.start(), found.start() + 2 * n_bytes
 
 
 def _is_signed_token(text: str) -> bool:
@@ -138,10 +163,7 @@ def find_secrets(text: str) -> list[Span]:
     spans = [Span(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [Span(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    for pattern, is_hex in ((BASE64_KEY, False), (HEX_KEY, True)):
-        for m in pattern.finditer(text):
-            if (end := _key_end(m, is_hex)) is not None:
-                spans.append(Span(m.start(), end, "private_key"))
+    spans += [Span(*place, "private_key") for keys in (_base64_keys, _hex_keys) for place in keys(text)]
     spans += [
         Span(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if _is_signed_token(m[0])
     ]

@@ -44,6 +44,20 @@ def test_secrets_need_their_structure(make_docs):
     assert scan_secrets(make_docs([])).collect() == []
 
 
+def test_private_keys_are_found_in_common_layouts():
+    # Keys below are made up for the test: counted bytes in the nesting of real ones.
+    part = lambda tag, data: bytes([tag, 0x82, *len(data).to_bytes(2)]) + data
+    long = part(0x30, b"\x02\x01\x00" + part(0x02, bytes(range(256))) + part(0x02, bytes(range(201))))
+    short = [b"\x30\x2e\x02\x01\x00\x30\x05\x06\x03\x2b\x65\x70\x04\x22\x04\x20" + bytes([k] * 32) for k in range(3)]
+    lines = base64.encodebytes(long).decode().split()
+    found = lambda text: [text[s.start : s.end] for s in find_secrets(text) if s.kind == "private_key"]
+    for end in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t", "\\n\\t"):
+        assert found(f"-----BEGIN-----{end}{end.join(lines)}{end}-----END-----") == [end.join(lines)]
+    bare = [base64.b64encode(k).decode() for k in short]
+    assert found("\n".join(bare)) == bare
+    assert found("\n".join(["M" * 64, *bare, "more"])) == bare
+
+
 def test_longest_url_rule_wins(spark):
     urls = [None, "", "x", "http://ORG/", "http://a.example.org/es/1?q", "https://example.org/en/12#x",
             "http://example.org", "http://b.c.com/fr/", "http://com/de/1", "http://notexample.org/es/", "a://b://c"]
