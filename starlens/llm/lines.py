@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from starlens.llm.corpus import read_table
 
-#: Shorter lines, such as "Yes." or a lone bracket, repeat by chance.
-MIN_WORDS = 5
-
 
 def _units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per line: ``id``, ``text_key``, ``line`` (its number) and ``digest``.
+    """One row per line that is not blank: ``id``, ``text_key``, ``line`` (its number) and ``digest``.
 
     Lines compare in lower case and with runs of white space as one space. Two
     64-bit hashes make a digest.
@@ -23,8 +20,7 @@ def _units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         F.posexplode(F.split(text_column, "\n", -1)).alias("line", "unit"),
     )
     plain = lines.withColumn("unit", F.btrim(F.regexp_replace(F.lower("unit"), r"\s+", " ")))
-    spaces = F.length("unit") - F.length(F.translate("unit", " ", ""))
-    return plain.where((F.col("unit") != "") & (spaces + 1 >= MIN_WORDS)).select(
+    return plain.where(F.col("unit") != "").select(
         "id",
         "text_key",
         "line",

@@ -119,6 +119,11 @@ def test_first_copy_of_a_line_stays(make_docs):
     }
 
 
+def test_short_lines_and_lines_without_spaces_go_too(make_docs):
+    docs = make_docs([(1, "Yes.\n\n版权所有不得转载"), (2, "版权所有不得转载\n\nyes.\nno")])
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "Yes.\n\n版权所有不得转载", 2: "\nno"}
+
+
 def test_close_fingerprints_are_linked_in_every_shard(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_SIZE", 40)
     monkeypatch.setattr(simhash, "DIRECT_PAIRS", 500)
