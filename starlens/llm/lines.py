@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.corpus import read_table
+from starlens.storage import new_folder
 
 
-def _units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per line that is not blank: ``id``, ``text_key``, ``line`` (its number) and ``digest``.
+def _units(docs: DataFrame, id_column: str, text_column: str, row_column: str) -> DataFrame:
+    """One row per line that is not blank: its ``digest`` and ``place``, by which lines are earlier.
 
     Lines compare in lower case and with runs of white space as one space. Two
     64-bit hashes make a digest.
@@ -17,25 +18,25 @@ def _units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = docs.select(
         F.col(id_column).alias("id"),
         F.xxhash64(text_column).alias("text_key"),
+        F.col(row_column).alias("row"),
         F.posexplode(F.split(text_column, "\n", -1)).alias("line", "unit"),
     )
     plain = lines.withColumn("unit", F.btrim(F.regexp_replace(F.lower("unit"), r"\s+", " ")))
     return plain.where(F.col("unit") != "").select(
-        "id",
-        "text_key",
-        "line",
         F.struct(F.xxhash64("unit").alias("a"), F.xxhash64(F.lit(1), "unit").alias("b")).alias("digest"),
+        F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line", "row").alias("place"),
     )
 
 
-def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Lines that an earlier one equals: ``id``, ``text_key`` and ``lines``, their numbers.
+def repeated_lines(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", row_column: str = "row"
+) -> DataFrame:
+    """Lines that an earlier one equals: ``row`` and ``lines``, their numbers.
 
-    Earlier means a smaller id (nulls last), then text, then line number. One
-    row per distinct (id, text); rows equal in both share their decision.
+    Earlier means a smaller id (nulls last), then text, then line number, then
+    row. ``row_column`` numbers the rows and must not change between reads.
     """
-    place = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key", "line")
-    units = _units(docs, id_column, text_column).select("id", "text_key", "line", "digest", place.alias("place"))
+    units = _units(docs, id_column, text_column, row_column)
     firsts = (
         units.groupBy("digest")
         .agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -43,7 +44,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("digest", "first")
     )
     later = units.join(firsts, "digest").where(F.col("place") != F.col("first"))
-    return later.groupBy("id", "text_key").agg(F.collect_set("line").alias("lines"))
+    return later.groupBy("place.row").agg(F.collect_list("place.line").alias("lines"))
 
 
 def drop_repeated_lines(
@@ -54,13 +55,17 @@ def drop_repeated_lines(
     Added columns: ``n_lines``, ``n_removed`` and ``removed``, an array of
     (start, end) in characters of the original text, line ends not included. A
     null text stays null and has no lines. Of rows that repeat both id and text
-    all keep the same lines.
+    one keeps its lines.
     """
-    gone = repeated_lines(docs, id_column, text_column).withColumnsRenamed(
-        {"id": "__id", "text_key": "__text_key", "lines": "__lines"}
+    spark = docs.sparkSession
+    # Written once, as row numbers may differ each time that docs are computed.
+    folder = new_folder(spark, "numbered-documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    gone = repeated_lines(numbered, id_column, text_column, "__row").withColumnsRenamed(
+        {"row": "__row", "lines": "__lines"}
     )
-    same = F.col(id_column).eqNullSafe(F.col("__id")) & (F.xxhash64(text_column) == F.col("__text_key"))
-    joined = docs.join(gone, same, "left").withColumn("__units", F.split(text_column, "\n", -1))
+    joined = numbered.join(gone, "__row", "left").withColumn("__units", F.split(text_column, "\n", -1))
     is_gone = lambda i: F.coalesce(F.array_contains("__lines", i), F.lit(False))
     # A line starts after all earlier lines and their ends.
     placed = F.aggregate(
@@ -85,7 +90,7 @@ def drop_repeated_lines(
             "removed": F.when(changed, placed).otherwise(F.array()),
             text_column: F.when(changed, kept).otherwise(F.col(text_column)),
         }
-    ).drop("__id", "__text_key", "__lines", "__units")
+    ).drop("__row", "__lines", "__units")
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

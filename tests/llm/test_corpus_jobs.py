@@ -124,6 +124,12 @@ def test_short_lines_and_lines_without_spaces_go_too(make_docs):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "Yes.\n\n版权所有不得转载", 2: "\nno"}
 
 
+def test_one_of_equal_rows_keeps_its_lines(make_docs):
+    docs = make_docs([(1, "a\nb"), (1, "a\nb"), (None, "c"), (None, "c"), (None, "c")])
+    got = sorted((str(r.doc_id), r.text, r.n_removed) for r in drop_repeated_lines(docs).collect())
+    assert got == [("1", "", 2), ("1", "a\nb", 0), ("None", "", 1), ("None", "", 1), ("None", "c", 0)]
+
+
 def test_close_fingerprints_are_linked_in_every_shard(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_SIZE", 40)
     monkeypatch.setattr(simhash, "DIRECT_PAIRS", 500)
