@@ -2,12 +2,19 @@
 
 import datetime as dt
 import math
+import os
+from pathlib import Path
 
 import duckdb
 
 STAR_TABLES = ("fact_sales", "dim_customers", "dim_products")
 
 
+def data_dir() -> Path:
+    """The folder that holds the test tables, one folder for each size."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duckdb_rows(folder, sql):
     con = duckdb.connect()
     for t in STAR_TABLES:

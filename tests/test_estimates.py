@@ -2,8 +2,7 @@
 
 import pytest
 
-from compare import duckdb_rows
-from conftest import data_dir
+from compare import data_dir, duckdb_rows
 from starlens.plans import estimates
 
 

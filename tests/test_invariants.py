@@ -15,7 +15,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from compare import data_dir
 from starlens.plans import (
     behaviour,
     cumulative,

@@ -14,8 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, duckdb_rows, spark_rows
-from conftest import data_dir
+from compare import assert_same_rows, data_dir, duckdb_rows, spark_rows
 from starlens.operators.publish import NotPublished, publish_table, read_published
 from starlens.plans.reference_sql import reference_sql
 from starlens.plans.reports import build_customer_report, build_product_report
