@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.calendar import month_start, order_year
+from starlens.functions.calendar import as_of_date, calendar_months, month_start, order_year
 from starlens.operators.measures import measure_by_dimension, total
 from starlens.operators.ranking import quantile_bands
 from starlens.plans.common import Source, dated, star_of
+from starlens.plans.reports import AsOf
 
 # Horizons, in months after a customer's first order day, of the repeat rates.
 REPEAT_HORIZONS = (3, 6, 12)
@@ -233,3 +234,34 @@ def customer_lifetime_value_bands(
         "total_revenue",
         _pct(F.col("total_revenue"), all_revenue).alias("pct_of_revenue"),
     ).orderBy("value_band")
+
+
+def lapsed_customers_by_month(
+    spark: SparkSession, source: Source, as_of: AsOf = None
+) -> DataFrame:
+    """Customers per month of their last order, once that lies over 6 months back.
+
+    ``lapsed_12_months`` counts those who have been away over 12 months; as all
+    customers of a row ordered last in the same month, that is all or none.
+    Months are counted as in the customer report, over dated lines of every
+    customer key, known or not.
+    """
+    last = (
+        dated(star_of(spark, source).fact)
+        .where(F.col("customer_key").isNotNull())
+        .groupBy("customer_key")
+        .agg(F.max("order_date").alias("last_order"), F.sum("sales_amount").alias("sales"))
+    )
+    recency = calendar_months(F.col("last_order_month"), as_of_date(as_of))
+    return (
+        last.groupBy(month_start(F.col("last_order")).alias("last_order_month"))
+        .agg(F.count(F.lit(1)).alias("lapsed_6_months"), F.sum("sales").alias("lifetime_sales"))
+        .where(recency > 6)
+        .select(
+            "last_order_month",
+            "lapsed_6_months",
+            F.when(recency > 12, F.col("lapsed_6_months")).otherwise(0).alias("lapsed_12_months"),
+            "lifetime_sales",
+        )
+        .orderBy("last_order_month")
+    )

@@ -10,13 +10,18 @@ the customer keys, so the join handles one row per order rather than per line;
 the orders are then counted distinct per joined customer, which keeps the count
 exact when the NULL row merges several unknown keys. The product report needs
 two distinct counts (orders and buyers) per product, which pre-aggregation
-cannot shrink, so it maps each line to its product key through a size-checked
-broadcast of the product keys and aggregates once.
+cannot shrink, so it maps each line to its product key first, by whichever join
+Spark finds cheapest, and aggregates once.
+
+Ages and recencies count to a reporting date, which each published report
+records. :func:`redate_reports` moves published reports to another date without
+reading an order line.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +43,30 @@ from starlens.operators.measures import (
     minimum,
     total,
 )
-from starlens.operators.publish import publish_table, read_published, switch_table, write_version
+from starlens.operators.publish import (
+    publish_table,
+    read_published,
+    switch_table,
+    table_properties,
+    write_version,
+)
 from starlens.plans.common import Source, dated, star_of
 from starlens.sources.star import Star
 
 CUSTOMER_REPORT_TABLE = "report_customers"
 PRODUCT_REPORT_TABLE = "report_products"
+REPORT_TABLES = (CUSTOMER_REPORT_TABLE, PRODUCT_REPORT_TABLE)
 
 AsOf = str | dt.date | Column | None
 
+#: Table property with the date to which a report counts ages and recencies.
+DATE_PROPERTY = "starlens.as_of"
+
+
+def reporting_day(as_of: str | dt.date | None) -> str:
+    """The reporting date as text, today if none is given."""
+    return str(dt.date.today() if as_of is None or as_of == "today" else as_of)
+
 
 def customer_totals(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Per joined customer key: distinct orders, sales, units, first and last date."""
@@ -233,3 +253,64 @@ def _publish_both(star: Star, as_of: AsOf) -> list[str]:
     for name, location in written.items():
         switch_table(reports[name].sparkSession, name, location)
     return list(written)
+
+
+def _customers_at(report: DataFrame, customers: DataFrame, day: Column) -> DataFrame:
+    births = customers.select(F.col("customer_key").alias("_ck"), "birthdate")
+    age = calendar_years(F.col("birthdate"), day)
+    return report.join(births, F.col("customer_key") == F.col("_ck"), "left").select(
+        *report.columns, age.alias("_age")
+    ).withColumns(
+        {
+            "age": F.col("_age"),
+            "age_group": age_group(F.col("_age")),
+            "recency": calendar_months(F.col("last_order_date"), day),
+        }
+    ).drop("_age")
+
+
+def redate_reports(
+    spark: SparkSession, customers: DataFrame, as_of: AsOf = None, tables: Sequence[str] = REPORT_TABLES
+) -> None:
+    """Brings the published reports ``tables`` to the reporting date ``as_of``.
+
+    Only ages and recencies depend on the date. They follow from the published
+    rows and the customers' birth dates, so no order line is read. All tables
+    are written before the first one switches.
+    """
+    day = as_of_date(as_of)
+    written = {}
+    for name in tables:
+        report = read_published(spark, name)
+        if name == CUSTOMER_REPORT_TABLE:
+            dated_rows = _customers_at(report, customers, day)
+        else:
+            dated_rows = report.withColumn("recency_months", calendar_months(F.col("last_sale_date"), day))
+        kept = {k: v for k, v in table_properties(spark, name).items() if k.startswith("starlens.")}
+        written[name] = write_version(dated_rows, name), kept | {DATE_PROPERTY: reporting_day(as_of)}
+    for name, (location, properties) in written.items():
+        switch_table(spark, name, location, properties)
+
+
+def redate_published_reports(
+    spark: SparkSession, source: Source, as_of: AsOf = None, published_for: AsOf = None
+) -> DataFrame:
+    """Publishes both reports for one date, then brings them to ``as_of``.
+
+    Returns the dated columns of every row of both tables as they now stand.
+    """
+    star = star_of(spark, source)
+    _publish_both(star, published_for)
+    redate_reports(spark, star.customers, as_of)
+    by_customer = read_published(spark, CUSTOMER_REPORT_TABLE).select(
+        F.lit(CUSTOMER_REPORT_TABLE).alias("table_name"),
+        F.col("customer_key").alias("row_key"), "recency", "age", "age_group",
+    )
+    by_product = read_published(spark, PRODUCT_REPORT_TABLE).select(
+        F.lit(PRODUCT_REPORT_TABLE).alias("table_name"),
+        F.col("product_key").alias("row_key"),
+        F.col("recency_months").alias("recency"),
+        F.lit(None).cast("bigint").alias("age"),
+        F.lit(None).cast("string").alias("age_group"),
+    )
+    return by_customer.unionByName(by_product)

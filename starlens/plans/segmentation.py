@@ -3,12 +3,13 @@ revenue bands of products."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlens.functions.calendar import calendar_months
-from starlens.functions.rules import cost_range, customer_segment, product_segment
+from starlens.functions.calendar import calendar_months, order_year
+from starlens.functions.rules import cost_range, customer_segment, first_match, product_segment
 from starlens.operators.measures import maximum, measure_by_dimension, minimum, total
+from starlens.operators.running import with_running_totals
 from starlens.operators.segment import segment, segment_counts
 from starlens.plans.common import Source, dated, star_of
 from starlens.plans.reports import AsOf
@@ -96,3 +97,109 @@ def customer_segment_by_country(
         )
         .orderBy(F.col("country").asc_nulls_first(), "customer_segment")
     )
+
+
+#: Upper bounds, in percent of all revenue, of the classes A and B.
+CLASS_A_BELOW = 80
+CLASS_B_BELOW = 95
+
+
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every sold product ranked by revenue and classed by what sold better.
+
+    A product is 'A' if those before it bring less than 80% of all revenue, 'B'
+    below 95%, else 'C'. Counts all lines, dated or not, of known and unknown
+    products; equal revenue ranks by key. Without revenue in all, every product
+    is 'C' and no share is given.
+    """
+    sales = (
+        star_of(spark, source)
+        .fact.groupBy("product_key")
+        .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("total_sales"))
+    )
+    ranked = with_running_totals(
+        sales, [F.desc("total_sales"), F.asc("product_key")], "sales_rank", {"total_sales": "cumulative_sales"}
+    )
+    everything = ranked.agg(F.coalesce(F.sum("total_sales"), F.lit(0))).first()[0]
+    if everything > 0:
+        before = (F.col("cumulative_sales") - F.col("total_sales")).cast("decimal(20,0)") * 100
+        total = F.lit(everything).cast("decimal(20,0)")
+        share = 100 * F.col("cumulative_sales").cast("double") / everything
+        abc = first_match(
+            [(before < total * CLASS_A_BELOW, "A"), (before < total * CLASS_B_BELOW, "B")], "C"
+        )
+    else:
+        share, abc = F.lit(None).cast("double"), F.lit("C")
+    return ranked.select(
+        "product_key",
+        "total_sales",
+        F.col("sales_rank").cast("bigint").alias("sales_rank"),
+        "cumulative_sales",
+        share.alias("cumulative_pct"),
+        abc.alias("abc_class"),
+    )
+
+
+def customer_segment_migration(spark: SparkSession, source: Source) -> DataFrame:
+    """Customers per segment at each year-end and the year-end before.
+
+    A customer's segment follows from all dated lines up to the end of the year,
+    by the rules of the customer report. It only changes in years with an order,
+    so customers are listed in those years alone. For the years between, each
+    segment's customers are carried forward as one number: those who reached it
+    before, less those who ordered again since.
+    """
+    star = star_of(spark, source)
+    lines = dated(star.fact)
+    per_year = lines.groupBy("customer_key", order_year(F.col("order_date")).alias("order_year")).agg(
+        F.sum("sales_amount").alias("sales"),
+        F.min("order_date").alias("first"),
+        F.max("order_date").alias("last"),
+    )
+    life = Window.partitionBy("customer_key").orderBy("order_year")
+    label = customer_segment(
+        calendar_months(F.min("first").over(life), F.max("last").over(life)), F.sum("sales").over(life), "New"
+    )
+    moves = (
+        per_year.join(star.customers.select("customer_key"), "customer_key")
+        .withColumn("customer_segment", label)
+        .withColumn("previous_segment", F.lag("customer_segment").over(life))
+        .groupBy("order_year", "previous_segment", "customer_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # From here on there are at most twelve rows a year.
+    flows = moves.select(
+        "order_year",
+        F.inline(
+            F.array(
+                F.struct(F.col("customer_segment").alias("segment"), F.col("customers").alias("came"), F.lit(0).alias("went")),
+                F.struct(F.col("previous_segment").alias("segment"), F.lit(0).alias("came"), F.col("customers").alias("went")),
+            )
+        ),
+    )
+    years = lines.select(order_year(F.col("order_date")).alias("order_year")).distinct()
+    every = years.select(
+        "order_year",
+        F.explode(F.array(*map(F.lit, ("VIP", "Regular", "New")))).alias("segment"),
+        F.lit(0).alias("came"),
+        F.lit(0).alias("went"),
+    )
+    so_far = Window.partitionBy("segment").orderBy("order_year")
+    staying = (
+        flows.where("segment IS NOT NULL")
+        .unionByName(every)
+        .groupBy("order_year", "segment")
+        .agg(F.sum("came").alias("came"), F.sum("went").alias("went"))
+        .select(
+            "order_year",
+            F.col("segment").alias("previous_segment"),
+            F.col("segment").alias("customer_segment"),
+            (F.sum(F.col("came") - F.col("went")).over(so_far) - F.col("came")).alias("customers"),
+        )
+    )
+    return (
+        moves.unionByName(staying)
+        .groupBy("order_year", "previous_segment", "customer_segment")
+        .agg(F.sum("customers").alias("total_customers"))
+        .where("total_customers > 0")
+    )

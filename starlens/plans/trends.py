@@ -93,3 +93,39 @@ def new_customers_by_month(spark: SparkSession, source: Source) -> DataFrame:
         )
         .orderBy("first_order_month")
     )
+
+
+def yearly_profit_by_category(spark: SparkSession, source: Source) -> DataFrame:
+    """Revenue, cost and gross margin per year and product category.
+
+    Cost and profit cover the lines whose amount and unit cost are both known;
+    ``total_sales`` covers all. Lines are summed per product and year before the
+    products are joined, which a unit cost per product allows.
+    """
+    star = star_of(spark, source)
+    known = F.col("sales_amount").isNotNull()
+    per_product = (
+        dated(star.fact)
+        .groupBy("product_key", order_year(F.col("order_date")).alias("order_year"))
+        .agg(
+            F.sum("sales_amount").alias("sales"),
+            F.sum(F.when(known, F.col("quantity"))).alias("units"),
+        )
+    )
+    costed = F.col("cost").isNotNull()
+    sales, cost = F.col("costed_sales"), F.col("total_cost")
+    return (
+        per_product.join(star.products.select("product_key", "category", "cost"), "product_key", "left")
+        .groupBy("order_year", "category")
+        .agg(
+            F.sum("sales").alias("total_sales"),
+            F.sum(F.when(costed, F.col("sales"))).alias("costed_sales"),
+            F.sum(F.col("units") * F.col("cost")).alias("total_cost"),
+        )
+        .select(
+            "*",
+            (sales - cost).alias("gross_profit"),
+            F.try_divide(100 * (sales - cost).cast("double"), sales.cast("double")).alias("margin_pct"),
+        )
+        .orderBy("order_year", F.col("category").asc_nulls_first())
+    )

@@ -1,32 +1,37 @@
 """Merging delivered batches of order lines into the published reports.
 
 Each call merges one batch, identified by a caller-chosen ``batch_id``, into a
-report table. State lives under a store folder:
-
-* ``ledger/batch_id=N`` marks batch N as merged; it is written last, so a
-  batch counts as merged only once everything else for it is written.
-* ``pairs_<column>/batch_id=N`` holds the (key, value) pairs that batch N saw
-  first, for each distinct-counted column; together the merged batches hold
-  every pair once, which keeps distinct counts exact across batches.
-  ``batch_pairs_<column>/batch_id=N`` holds all of batch N's pairs, staged so
-  the batch is evaluated once.
-* ``compacted_<column>/through=N`` holds, in one folder, the first-seen pairs
-  of every merged batch up to N; ``compactions_<column>/batch_id=N``, written
-  after it, marks it complete. Later merges read the newest complete
-  compaction plus the batches after it, so the history stays a few folders
-  however many batches have been merged. Compaction runs once
-  ``compact_every`` merged batches have piled up since the last one.
-* ``totals/batch_id=N`` is the snapshot of per-key totals after batch N.
-
-A batch already in the ledger changes nothing. A run that fails part-way
-leaves folders for a batch that is not in the ledger; they are ignored and
-overwritten when the batch is run again, so a rerun never counts a batch twice.
-The report table is re-published from the new totals on every merge.
+report table. Report keys are dealt to ``BUCKETS`` buckets by hash, and all
+state is kept by bucket under a store folder, so that a merge reads and writes
+only the buckets that its batch touches:
+
+* ``ledger/batch_id=N`` lists the buckets that batch N touched. It is written
+  last: a batch counts as merged only once everything else for it is written.
+* ``lines/batch_id=N`` holds the batch as summed for the merge, so that it is
+  read once however many measures are kept.
+* ``totals/batch_id=N`` holds the totals of the touched buckets after batch N.
+  A bucket's current totals are those of the last merged batch that touched it.
+* ``pairs_<count>/batch_id=N`` holds the (key, value) pairs that batch N saw
+  first, for each distinct count; together the merged batches hold every pair
+  once, which keeps distinct counts exact. ``compacted_<count>/batch_id=N``
+  holds those of all batches up to N in one place, written once
+  ``compact_every`` batches have piled up, and ``compactions_<count>`` marks
+  the complete ones.
+
+A batch already in the ledger changes nothing. A run that fails part-way leaves
+folders for a batch that is not in the ledger; they are ignored and overwritten
+when the batch is run again, so a rerun never counts a batch twice.
+
+The report table records the store, the last batch and the reporting date it
+shows. If these are what the ledger says, a merge replaces only the rows of
+changed keys; otherwise (another job wrote the table, a run stopped half-way,
+another date is asked for) it is made anew from the totals, without order lines.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,21 +39,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from starlens.operators.publish import publish_table, read_published
+from starlens.operators.publish import publish_table, read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
+    DATE_PROPERTY,
     PRODUCT_REPORT_TABLE,
     customer_report_rows,
     product_report_rows,
+    reporting_day,
 )
-from starlens.streaming.tables import STATE_PROPERTY, same_keys
+from starlens.streaming.tables import STATE_PROPERTY, same_keys, upsert_table
 
 AsOf = str | dt.date | None
 
-
-# Merged batches whose pair folders are rewritten into one compacted folder.
+#: Merged batches whose new pairs are rewritten into one folder.
 COMPACT_EVERY = 16
 
+#: Buckets of a new store. A batch rewrites the totals of those it touches.
+BUCKETS = 64
+
+#: Table property with the last batch that a report shows.
+BATCH_PROPERTY = "starlens.last_batch"
+
 
 @dataclass(frozen=True)
 class TotalsSpec:
@@ -60,12 +72,27 @@ class TotalsSpec:
     maxs: dict[str, Column] = field(default_factory=dict)
     distincts: dict[str, str] = field(default_factory=dict)
 
+    def merged(self, *counts: str) -> list[Column]:
+        """Aggregates that merge partial totals, and the distinct ``counts`` among them."""
+        return [
+            *[F.sum(n).alias(n) for n in self.sums],
+            *[F.min(n).alias(n) for n in self.mins],
+            *[F.max(n).alias(n) for n in self.maxs],
+            *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in counts],
+        ]
 
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the marker rows under ``folder`` (one small row per batch), as written."""
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Marker rows (``bucket``, ``written_at``, ``batch_id``) under ``folder``, if there are any."""
     try:
-        marks = spark.read.parquet(folder)
+        return spark.read.parquet(folder)
     except AnalysisException:
+        return None
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    marks = _ledger(spark, folder)
+    if marks is None:
         return []
     written = marks.groupBy("batch_id").agg(F.max("written_at").alias("at")).orderBy("at", "batch_id")
     return [r["batch_id"] for r in written.collect()]
@@ -76,138 +103,179 @@ def merged_batches(spark: SparkSession, store: str) -> list[int]:
     return _batch_ids(spark, f"{store}/ledger")
 
 
-def _marker(spark: SparkSession) -> DataFrame:
-    return spark.range(1).select(F.current_timestamp().alias("written_at"))
+def _mark(spark: SparkSession, folder: str, batch_id: int, buckets: Iterable[int] = ()) -> None:
+    """Writes the marker of ``batch_id``: one row, and one per bucket."""
+    rows = [(None,), *[(b,) for b in buckets]]
+    marks = spark.createDataFrame(rows, "bucket int").withColumn("written_at", F.current_timestamp())
+    marks.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _pair_history(
-    spark: SparkSession,
-    store: str,
-    name: str,
-    schema: T.StructType,
-    done: list[int],
-    compact_every: int,
-) -> DataFrame:
-    """The first-seen pairs of the merged batches ``done`` for distinct column ``name``.
+def _write(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Writes ``df`` as batch ``batch_id`` of ``folder``, with few files per bucket.
 
-    Reads the newest complete compaction and the batch folders after it; when
-    ``compact_every`` or more of those have piled up, rewrites them all into a
-    new compaction through the last merged batch and marks it complete.
+    Rebalancing splits a bucket that a busy key has made large.
     """
+    df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{folder}/batch_id={batch_id}"
+    )
+
+
+def _read(spark: SparkSession, folder: str, schema: T.StructType, batches: Iterable[int]) -> DataFrame:
+    """Rows that ``batches`` wrote under ``folder``, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    paths = [f"{folder}/batch_id={n}" for n in batches]
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", folder).parquet(*paths)
+
+
+def _current_totals(
+    spark: SparkSession, store: str, schema: T.StructType, buckets: list[int] | None = None
+) -> DataFrame:
+    """The latest totals of ``buckets``, or of all."""
+    marks = _ledger(spark, f"{store}/ledger")
+    latest: dict[int, list[int]] = {}
+    if marks is not None:
+        newest = marks.where("bucket IS NOT NULL").groupBy("bucket").agg(F.max_by("batch_id", "written_at").alias("n"))
+        # One row per bucket.
+        for r in newest.collect():
+            if buckets is None or r["bucket"] in buckets:
+                latest.setdefault(r["n"], []).append(r["bucket"])
+    wanted = F.lit(False)
+    for n, held in latest.items():
+        wanted = wanted | ((F.col("batch_id") == n) & F.col("bucket").isin(held))
+    return _read(spark, f"{store}/totals", schema, latest).where(wanted).drop("batch_id")
+
+
+def _pair_history(
+    spark: SparkSession, store: str, name: str, schema: T.StructType, done: list[int], compact_every: int
+) -> DataFrame:
+    """The first-seen pairs of the merged batches ``done`` for the distinct count ``name``."""
     marks = f"{store}/compactions_{name}"
+    compacted = f"{store}/compacted_{name}"
     through = max((b for b in _batch_ids(spark, marks) if b in done), key=done.index, default=None)
     later = done if through is None else done[done.index(through) + 1 :]
-    history = _read_batches(spark, f"{store}/pairs_{name}", schema, later)
+    history = _read(spark, f"{store}/pairs_{name}", schema, later)
     if through is not None:
-        compacted = spark.read.schema(schema).parquet(f"{store}/compacted_{name}/through={through}")
-        history = compacted.unionByName(history)
+        history = _read(spark, compacted, schema, [through]).unionByName(history)
     if done and len(later) >= compact_every:
-        target = f"{store}/compacted_{name}/through={done[-1]}"
-        history.write.mode("overwrite").parquet(target)
-        _write_batch(_marker(spark), marks, done[-1])
-        history = spark.read.schema(schema).parquet(target)
-    return history
+        _write(history.drop("batch_id"), compacted, done[-1])
+        _mark(spark, marks, done[-1])
+        history = _read(spark, compacted, schema, done[-1:])
+    return history.drop("batch_id")
 
 
-def _read_batches(
-    spark: SparkSession, folder: str, schema: T.StructType, batches: list[int]
-) -> DataFrame:
-    """Rows that the given batches wrote under ``folder`` (possibly none)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.IntegerType())])
-    try:
-        df = spark.read.schema(full).parquet(folder)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
-    return df.where(F.col("batch_id").isin(batches)).drop("batch_id")
-
-
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` part of ``folder``, replacing only that part."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(folder)
+def _keyed_lines(batch: DataFrame, dim: DataFrame, spec: TotalsSpec, buckets: int) -> DataFrame:
+    """The batch summed per dimension key (NULL when unknown) and distinct-counted values.
+
+    The values get the names of their counts with an underscore before them, as
+    one of them may be called like the key.
+    """
+    keys = dim.select(F.col(spec.key).alias("_dk"))
+    return (
+        batch.where(F.col("order_date").isNotNull())
+        .join(keys, batch[spec.key] == keys["_dk"], "left")
+        .groupBy(F.col("_dk").alias(spec.key), *[F.col(c).alias(f"_{n}") for n, c in spec.distincts.items()])
+        .agg(
+            *[F.sum(e).alias(n) for n, e in spec.sums.items()],
+            *[F.min(e).alias(n) for n, e in spec.mins.items()],
+            *[F.max(e).alias(n) for n, e in spec.maxs.items()],
+        )
+        .withColumn("bucket", F.pmod(F.hash(spec.key), F.lit(buckets)))
     )
 
 
+def _summed(partial: DataFrame, spec: TotalsSpec) -> DataFrame:
+    return partial.groupBy(spec.key, "bucket").agg(*spec.merged(*spec.distincts))
+
+
 def merge_batch(
     spark: SparkSession,
-    batch: DataFrame,
+    lines: DataFrame,
     batch_id: int,
-    dim: DataFrame,
     spec: TotalsSpec,
     store: str,
+    done: list[int],
     compact_every: int = COMPACT_EVERY,
-) -> DataFrame | None:
-    """Merge one batch of order lines into the per-key totals kept in ``store``.
+) -> tuple[DataFrame, list[int]]:
+    """Merges the summed ``lines`` of a batch not in ``done`` into the totals kept in ``store``.
 
-    Lines are keyed by the dimension's key (NULL when unknown). Returns the new
-    totals snapshot, or None when the batch was already merged.
+    Returns the new totals of the touched buckets, and these buckets; the caller
+    marks the batch as merged.
     """
-    done = merged_batches(spark, store)
-    if batch_id in done:
-        return None
     key = spec.key
-    keys = dim.select(F.col(key).alias("_dk"))
-    lines = (
-        batch.join(keys, batch[key] == keys["_dk"], "left")
-        .drop(key)
-        .withColumnRenamed("_dk", key)
-    )
-
-    partial = lines.groupBy(key).agg(
-        *[F.sum(e).alias(n) for n, e in spec.sums.items()],
-        *[F.min(e).alias(n) for n, e in spec.mins.items()],
-        *[F.max(e).alias(n) for n, e in spec.maxs.items()],
-    )
-    for name, col in spec.distincts.items():
-        folder = f"{store}/pairs_{name}"
-        staged = f"{store}/batch_pairs_{name}"
-        seen = (
-            lines.where(F.col(col).isNotNull())
-            .select(key, F.col(col).alias("value"))
-            .distinct()
-        )
-        _write_batch(seen, staged, batch_id)
-        seen = _read_batches(spark, staged, seen.schema, [batch_id])
-        # The history of pairs grows with every batch; the batch's own pairs
-        # are few. A semi-join against the batch's pairs narrows the history to
-        # the pairs seen again; if the batch is small enough for Spark to
-        # broadcast, that happens while the history is scanned.
-        earlier = _pair_history(spark, store, name, seen.schema, done, compact_every)
-        again = earlier.join(seen, same_keys(earlier, seen, [key, "value"]), "left_semi")
-        new = seen.join(again, same_keys(seen, again, [key, "value"]), "left_anti")
-        _write_batch(new, folder, batch_id)
+    staged = f"{store}/lines/batch_id={batch_id}"
+    lines.write.mode("overwrite").parquet(staged)
+    lines = spark.read.schema(lines.schema).parquet(staged)
+    touched = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
+
+    partial = lines.groupBy(key, "bucket").agg(*spec.merged())
+    for name in spec.distincts:
+        value = F.col(f"_{name}")
+        pairs = lines.where(value.isNotNull()).select(key, value.alias("value"), "bucket").distinct()
+        earlier = _pair_history(spark, store, name, pairs.schema, done, compact_every)
+        # The history of pairs grows with every batch, the batch's own pairs
+        # don't. Unread buckets aside, a semi-join leaves only the pairs seen
+        # again, while the history is scanned if Spark can broadcast the batch.
+        earlier = earlier.where(F.col("bucket").isin(touched))
+        again = earlier.join(pairs, same_keys(earlier, pairs, [key, "value"]), "left_semi")
+        new = pairs.join(again, same_keys(pairs, again, [key, "value"]), "left_anti")
+        _write(new, f"{store}/pairs_{name}", batch_id)
         fresh = (
-            _read_batches(spark, folder, seen.schema, [batch_id])
+            _read(spark, f"{store}/pairs_{name}", pairs.schema, [batch_id])
             .groupBy(key)
             .agg(F.count(F.lit(1)).alias(name))
         )
-        partial = partial.join(fresh, same_keys(partial, fresh, [key]), "full_outer").select(
-            F.coalesce(partial[key], fresh[key]).alias(key),
-            *[partial[c] for c in partial.columns if c != key],
+        partial = partial.join(fresh, same_keys(partial, fresh, [key]), "left").select(
+            *[partial[c] for c in partial.columns],
             F.coalesce(fresh[name], F.lit(0)).cast("bigint").alias(name),
         )
 
-    previous = _read_batches(spark, f"{store}/totals", partial.schema, done[-1:])
-    totals = previous.unionByName(partial).groupBy(key).agg(
-        *[F.sum(n).alias(n) for n in spec.sums],
-        *[F.min(n).alias(n) for n in spec.mins],
-        *[F.max(n).alias(n) for n in spec.maxs],
-        *[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in spec.distincts],
-    )
-    _write_batch(totals, f"{store}/totals", batch_id)
-    return _read_batches(spark, f"{store}/totals", totals.schema, [batch_id])
-
+    previous = _current_totals(spark, store, partial.schema, touched)
+    totals = _summed(previous.unionByName(partial), spec)
+    _write(totals, f"{store}/totals", batch_id)
+    return _read(spark, f"{store}/totals", totals.schema, [batch_id]).drop("batch_id"), touched
 
-def _commit(spark: SparkSession, store: str, batch_id: int) -> None:
-    _write_batch(_marker(spark), f"{store}/ledger", batch_id)
 
+def _merge_into_report(
+    spark: SparkSession,
+    batch: DataFrame,
+    batch_id: int,
+    dim: DataFrame,
+    spec: TotalsSpec,
+    store: str,
+    table: str,
+    shape: Callable[[DataFrame], DataFrame],
+    as_of: AsOf,
+    compact_every: int,
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Merges a batch into the totals and shows them in ``table``, shaped by ``shape``.
 
-def _dated(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("order_date").isNotNull())
+    ``buckets`` must stay the same for all batches of a store.
+    """
+    done = merged_batches(spark, store)
+    shown = table_properties(spark, table)
+    lines = _keyed_lines(batch, dim, spec, buckets)
+    fresh = batch_id not in done
+    if fresh:
+        totals, touched = merge_batch(spark, lines, batch_id, spec, store, done, compact_every)
+    expected = {STATE_PROPERTY: store, DATE_PROPERTY: reporting_day(as_of), BATCH_PROPERTY: str(done[-1]) if done else ""}
+    current = all(shown.get(name) == value for name, value in expected.items())
+    properties = expected | ({BATCH_PROPERTY: str(batch_id)} if fresh else {})
+    if fresh and current:
+        keys = spark.read.schema(lines.schema).parquet(f"{store}/lines/batch_id={batch_id}").select(spec.key)
+        changed = totals.join(keys, same_keys(totals, keys, [spec.key]), "left_semi")
+        upsert_table(shape(changed), table, [spec.key], properties=properties)
+    elif not current:
+        counts = {n: F.lit(0).cast("bigint") for n in spec.distincts}
+        rest = _current_totals(spark, store, _summed(lines.withColumns(counts), spec).schema)
+        if fresh:
+            rest = rest.where(~F.col("bucket").isin(touched)).unionByName(totals)
+        publish_table(shape(rest), table, properties=properties)
+    if fresh:
+        _mark(spark, f"{store}/ledger", batch_id, touched)
+    return read_published(spark, table)
 
 
 def customer_totals_spec() -> TotalsSpec:
@@ -251,16 +319,10 @@ def merge_into_customer_report(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_customers``; returns the report."""
-    totals = merge_batch(
-        spark, _dated(batch), batch_id, customers, customer_totals_spec(), store, compact_every
+    return _merge_into_report(
+        spark, batch, batch_id, customers, customer_totals_spec(), store, CUSTOMER_REPORT_TABLE,
+        lambda totals: customer_report_rows(totals, customers, as_of), as_of, compact_every,
     )
-    if totals is not None:
-        publish_table(
-            customer_report_rows(totals, customers, as_of), CUSTOMER_REPORT_TABLE,
-            properties={STATE_PROPERTY: store},
-        )
-        _commit(spark, store, batch_id)
-    return read_published(spark, CUSTOMER_REPORT_TABLE)
 
 
 def merge_into_product_report(
@@ -273,16 +335,12 @@ def merge_into_product_report(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_products``; returns the report."""
-    totals = merge_batch(
-        spark, _dated(batch), batch_id, products, product_totals_spec(), store, compact_every
+
+    def shape(totals: DataFrame) -> DataFrame:
+        price = F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
+        return product_report_rows(totals.withColumn("avg_line_price", price), products, as_of)
+
+    return _merge_into_report(
+        spark, batch, batch_id, products, product_totals_spec(), store, PRODUCT_REPORT_TABLE,
+        shape, as_of, compact_every,
     )
-    if totals is not None:
-        rows = totals.withColumn(
-            "avg_line_price", F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
-        )
-        publish_table(
-            product_report_rows(rows, products, as_of), PRODUCT_REPORT_TABLE,
-            properties={STATE_PROPERTY: store},
-        )
-        _commit(spark, store, batch_id)
-    return read_published(spark, PRODUCT_REPORT_TABLE)

@@ -27,12 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start
-from starlens.operators.publish import read_published
+from starlens.operators.publish import read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
+    DATE_PROPERTY,
     PRODUCT_REPORT_TABLE,
     customer_report_rows,
     product_report_rows,
+    redate_reports,
+    reporting_day,
 )
 from starlens.sources.star import (
     DIM_CUSTOMERS,
@@ -133,6 +136,7 @@ def run_to_table(
     checkpoint: str,
     shape: Callable[[DataFrame], DataFrame],
     available_now: bool = True,
+    properties: dict[str, str] | None = None,
 ):
     """Start the stream, upserting the shaped changed rows into ``table`` by ``keys``.
 
@@ -153,7 +157,7 @@ def run_to_table(
         rows = spark.read.schema(shaped.schema).parquet(staged)
         upsert_table(
             rows, table, keys, replace=(batch_id == 0),
-            properties={STATE_PROPERTY: checkpoint},
+            properties={STATE_PROPERTY: checkpoint, **(properties or {})},
         )
 
     writer = (
@@ -247,10 +251,19 @@ def _keyed_lines(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return joined.drop(key).withColumnRenamed("_dk", key)
 
 
-def _dated_source(path: str, as_of: AsOf) -> str:
-    """Names the state of a report with dated columns: another date rebuilds all its rows."""
-    day = dt.date.today() if as_of is None or as_of == "today" else as_of
-    return f"{path} as of {day}"
+def _report_state(
+    spark: SparkSession, job: str, path: str, table: str, customers: DataFrame | None, as_of: AsOf
+) -> str:
+    """State folder of a report job, with the report brought to ``as_of`` first.
+
+    The stream's state holds no date. A report kept for another day is redated
+    from its own rows, so a new day reads no order line again.
+    """
+    state = table_state(spark, job, path, table)
+    recorded = table_properties(spark, table)
+    if recorded.get(STATE_PROPERTY) == state and recorded.get(DATE_PROPERTY) != reporting_day(as_of):
+        redate_reports(spark, customers, as_of, [table])
+    return state
 
 
 def streaming_customer_report(
@@ -268,8 +281,9 @@ def streaming_customer_report(
     )
     run_to_table(
         agg, CUSTOMER_REPORT_TABLE, ["customer_key"],
-        table_state(spark, "streaming_customer_report", _dated_source(path, as_of), CUSTOMER_REPORT_TABLE),
+        _report_state(spark, "streaming_customer_report", path, CUSTOMER_REPORT_TABLE, customers, as_of),
         lambda df: customer_report_rows(df, customers, as_of),
+        properties={DATE_PROPERTY: reporting_day(as_of)},
     )
     return read_published(spark, CUSTOMER_REPORT_TABLE)
 
@@ -304,6 +318,8 @@ def streaming_product_report(
 
     run_to_table(
         agg, PRODUCT_REPORT_TABLE, ["product_key"],
-        table_state(spark, "streaming_product_report", _dated_source(path, as_of), PRODUCT_REPORT_TABLE), shape,
+        _report_state(spark, "streaming_product_report", path, PRODUCT_REPORT_TABLE, None, as_of),
+        shape,
+        properties={DATE_PROPERTY: reporting_day(as_of)},
     )
     return read_published(spark, PRODUCT_REPORT_TABLE)
