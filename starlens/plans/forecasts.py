@@ -139,8 +139,8 @@ def product_demand_forecast(
 def _habits(fact: DataFrame, day: Column) -> DataFrame:
     """Per customer with a line before ``day``: months since the last one, and busy months.
 
-    Both are cut to bands that hold similar customers: recency to two years, the
-    number of months with an order to powers of two.
+    Both are cut to bands that hold similar customers: recency at powers of two,
+    the number of months with an order at those of the square root of two.
     """
     months = (
         fact.where((F.col("order_date") < day) & F.col("customer_key").isNotNull())
@@ -149,12 +149,12 @@ def _habits(fact: DataFrame, day: Column) -> DataFrame:
     )
     ago = calendar_months(F.max("month"), day)
     return months.groupBy("customer_key").agg(
-        F.when(ago <= 12, ago).otherwise(12 + F.ceil((F.least(ago, F.lit(48)) - 12) / 6)).alias("recency"),
-        F.least(F.floor(F.log2(F.count(F.lit(1)))), F.lit(6)).alias("activity"),
+        F.floor(F.log2(ago)).alias("recency"),
+        F.least(F.floor(2 * F.log2(F.count(F.lit(1)))), F.lit(12)).alias("activity"),
     )
 
 
-#: Customers of the same recency that a band counts on top of its own, so that a
+#: Customers of the same activity that a band counts on top of its own, so that a
 #: band of few customers doesn't claim certainty.
 PRIOR_CUSTOMERS = 20
 
@@ -166,15 +166,17 @@ def customer_reorder_forecast(
 
     Customers are sorted into bands by how long ago and in how many months they
     have ordered. The probability of a band is the share of its customers that
-    ordered again half a year earlier, drawn towards the share of all customers
-    of its recency. Bands unseen then take the share of all customers. Learns
-    from lines dated before ``first_month`` (default: this month) alone.
+    ordered again in the same months of the year before, drawn towards the share
+    of all customers as active. Bands unseen then take the share of all
+    customers, and a history of less than a year gives everyone an even chance.
+    Learns from lines dated before ``first_month`` (default: this month) alone.
     """
     fact = star_of(spark, source).fact.select("customer_key", "order_date")
     start = month_start(as_of_date(first_month))
-    cut = F.add_months(start, -HORIZON)
+    # The same months a year earlier, for their season.
+    cut = F.add_months(start, -12)
     again = (
-        fact.where((F.col("order_date") >= cut) & (F.col("order_date") < start))
+        fact.where((F.col("order_date") >= cut) & (F.col("order_date") < F.add_months(cut, HORIZON)))
         .select("customer_key")
         .distinct()
         .withColumn("again", F.lit(1.0))
@@ -184,19 +186,19 @@ def customer_reorder_forecast(
         seen.groupBy("recency", "activity").agg(F.count(F.lit(1)).alias("n"), F.sum("again").alias("k"))
     )
     # One row per band, a few dozen in all.
-    by_recency = bands.groupBy("recency").agg((F.sum("k") / F.sum("n")).alias("recent_share"))
-    shares = bands.join(by_recency, "recency").select(
+    by_activity = bands.groupBy("activity").agg((F.sum("k") / F.sum("n")).alias("active_share"))
+    shares = bands.join(by_activity, "activity").select(
         "recency",
         "activity",
-        ((F.col("k") + PRIOR_CUSTOMERS * F.col("recent_share")) / (F.col("n") + PRIOR_CUSTOMERS)).alias("share"),
+        ((F.col("k") + PRIOR_CUSTOMERS * F.col("active_share")) / (F.col("n") + PRIOR_CUSTOMERS)).alias("share"),
     )
     overall = bands.agg(F.coalesce(F.sum("k") / F.sum("n"), F.lit(0.5))).first()[0]
     return (
         _habits(fact, start)
         .join(F.broadcast(shares), ["recency", "activity"], "left")
-        .join(F.broadcast(by_recency), "recency", "left")
+        .join(F.broadcast(by_activity), "activity", "left")
         .select(
             "customer_key",
-            F.coalesce("share", "recent_share", F.lit(overall)).alias("reorder_probability"),
+            F.coalesce("share", "active_share", F.lit(overall)).alias("reorder_probability"),
         )
     )

@@ -52,6 +52,7 @@ from starlens.operators.publish import (
 )
 from starlens.plans.common import Source, dated, star_of
 from starlens.sources.star import Star
+from starlens.storage import checkpointed
 
 CUSTOMER_REPORT_TABLE = "report_customers"
 PRODUCT_REPORT_TABLE = "report_products"
@@ -314,3 +315,54 @@ def redate_published_reports(
         F.lit(None).cast("string").alias("age_group"),
     )
     return by_customer.unionByName(by_product)
+
+
+def withdraw_orders(spark: SparkSession, star: Star, withdrawn: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Takes the orders in ``withdrawn`` (column ``order_number``) out of both published reports.
+
+    Only the customers and products with a dated line in such an order are
+    computed again, from their other lines; those left without any lose their
+    row. ``withdrawn`` must list every order taken out since the reports were
+    last published in full, so that repeating it changes nothing.
+
+    Returns one row per report row touched: ``table_name``, ``row_key``,
+    ``change`` ('updated' or 'removed') and its totals as they now stand.
+    """
+    orders = withdrawn.select("order_number").where("order_number IS NOT NULL").distinct()
+    lines = dated(star.fact)
+    gone = lines.join(orders, "order_number", "left_semi")
+    left = lines.join(orders, "order_number", "left_anti")
+    reports = {
+        CUSTOMER_REPORT_TABLE: ("customer_key", star.customers, customer_totals, customer_report_rows, "last_order_date"),
+        PRODUCT_REPORT_TABLE: ("product_key", star.products, product_totals, product_report_rows, "last_sale_date"),
+    }
+    written, changes = {}, []
+    for name, (key, dim, totals, rows, last) in reports.items():
+        known = dim.select(F.col(key).alias("_dk"))
+        # One row per key of a withdrawn line; lines of unknown keys share the NULL row.
+        touched = checkpointed(
+            gone.select(key).distinct().join(known, F.col(key) == F.col("_dk"), "left").select(key, "_dk")
+        )
+        report_keys = touched.select(F.col("_dk").alias(key)).distinct()
+        unknown = touched.where("_dk IS NULL").limit(1).count() > 0
+        again = left.join(report_keys.where(F.col(key).isNotNull()), key, "left_semi")
+        if unknown:
+            strangers = left.join(known, F.col(key) == F.col("_dk"), "left_anti")
+            again = again.unionByName(strangers)
+        fresh = checkpointed(rows(totals(again, dim), dim, as_of))
+        published = read_published(spark, name)
+        kept = published.join(report_keys, published[key].eqNullSafe(report_keys[key]), "left_anti")
+        written[name] = write_version(kept.unionByName(fresh.select(*published.columns)), name)
+        now = fresh.select(F.col(key).alias("_key"), F.lit(True).alias("_there"), last, "total_orders", "total_sales", "total_quantity")
+        changes.append(
+            report_keys.join(now, report_keys[key].eqNullSafe(now["_key"]), "left").select(
+                F.lit(name).alias("table_name"),
+                F.col(key).alias("row_key"),
+                F.when(F.col("_there"), "updated").otherwise("removed").alias("change"),
+                F.col(last).alias("last_date"),
+                "total_orders", "total_sales", "total_quantity",
+            )
+        )
+    for name, location in written.items():
+        switch_table(spark, name, location, {DATE_PROPERTY: reporting_day(as_of)})
+    return changes[0].unionByName(changes[1])

@@ -55,8 +55,9 @@ AsOf = str | dt.date | None
 #: Merged batches whose new pairs are rewritten into one folder.
 COMPACT_EVERY = 16
 
-#: Buckets of a new store. A batch rewrites the totals of those it touches.
-BUCKETS = 64
+#: Buckets of a store, to be set with the number of keys: a batch rewrites the
+#: totals of those that it touches, and each costs at least one small file.
+BUCKETS = 16
 
 #: Table property with the last batch that a report shows.
 BATCH_PROPERTY = "starlens.last_batch"
@@ -248,7 +249,7 @@ def _merge_into_report(
     shape: Callable[[DataFrame], DataFrame],
     as_of: AsOf,
     compact_every: int,
-    buckets: int = BUCKETS,
+    buckets: int,
 ) -> DataFrame:
     """Merges a batch into the totals and shows them in ``table``, shaped by ``shape``.
 
@@ -317,11 +318,12 @@ def merge_into_customer_report(
     store: str,
     as_of: AsOf = None,
     compact_every: int = COMPACT_EVERY,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_customers``; returns the report."""
     return _merge_into_report(
         spark, batch, batch_id, customers, customer_totals_spec(), store, CUSTOMER_REPORT_TABLE,
-        lambda totals: customer_report_rows(totals, customers, as_of), as_of, compact_every,
+        lambda totals: customer_report_rows(totals, customers, as_of), as_of, compact_every, buckets,
     )
 
 
@@ -333,6 +335,7 @@ def merge_into_product_report(
     store: str,
     as_of: AsOf = None,
     compact_every: int = COMPACT_EVERY,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_products``; returns the report."""
 
@@ -342,5 +345,5 @@ def merge_into_product_report(
 
     return _merge_into_report(
         spark, batch, batch_id, products, product_totals_spec(), store, PRODUCT_REPORT_TABLE,
-        shape, as_of, compact_every,
+        shape, as_of, compact_every, buckets,
     )

@@ -18,7 +18,7 @@ from compare import assert_same_rows, data_dir, duckdb_rows, spark_rows
 from starlens.operators.publish import NotPublished, publish_table, read_published
 from starlens.plans.reference_sql import reference_sql
 from starlens.plans.reports import build_customer_report, build_product_report
-from starlens.sources import load_star
+from starlens.sources import load_star, star_from_frames
 from starlens.sources.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, read_table
 from starlens.streaming import jobs
 from starlens.streaming.incremental import (
@@ -178,3 +178,20 @@ def test_stream_follows_a_changed_reference_date(spark, split_star):
 def test_a_table_that_was_never_published_cannot_be_read(spark):
     with pytest.raises(NotPublished):
         read_published(spark, "report_of_nothing")
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, split_star):
+    """The cost of a merge follows its batch, and a new date reads no order line."""
+    src, _, parts = split_star
+    customers = read_table(spark, src, DIM_CUSTOMERS)
+    store = tempfile.mkdtemp(prefix="run-merge-")
+    few = parts[1].where("customer_key % 400 = 7")
+    for i, batch in enumerate([parts[0], few]):
+        merge_into_customer_report(spark, batch, i, customers, store, as_of="2025-07-01", buckets=256)
+    first, second = (spark.read.parquet(f"{store}/totals/batch_id={i}").count() for i in (0, 1))
+    assert 0 < second < first / 10
+    unreadable = parts[1].where(F.raise_error(F.lit("order lines were read")).isNull())
+    later = merge_into_customer_report(spark, unreadable, 1, customers, store, as_of="2026-01-01", buckets=256)
+    whole = load_star(spark, src)
+    both = star_from_frames(parts[0].unionByName(few), customers, whole.products)
+    assert_same_rows(spark_rows(later), spark_rows(build_customer_report(both, "2026-01-01")))
