@@ -98,6 +98,9 @@ def filter_urls(
     longest rule is the one with most characters in host and path, then the one
     with the longer host. A URL that is null or has no ``://`` has an empty host
     and path and, like any that no rule covers, the ``default`` verdict.
+
+    URLs may be of any length: keys hold only as many labels and characters as
+    the longest rule, since what follows can't change which rules are a prefix.
     """
     spark = pages.sparkSession
     shared_root(spark)
@@ -106,17 +109,6 @@ def filter_urls(
         F.monotonically_increasing_id().alias("row"), "id", host.alias("host"), path.alias("path")
     )
     reverse = lambda name: F.reverse(F.split(name, r"\.", -1))
-    # A key for the host and one for each parent domain.
-    levels = urls.withColumn("labels", reverse("host")).select(
-        "*", F.explode(F.sequence(F.lit(1), F.size("labels"))).alias("depth")
-    )
-    url_keys = levels.select(
-        _key(F.slice("labels", F.lit(1), F.col("depth")), F.col("path")).alias("key"),
-        F.lit(True).alias("is_url"),
-        "row", "id", "host", "path",
-        F.lit(None).cast("string").alias("rule"),
-        F.lit(None).cast("string").alias("verdict"),
-    )
     rule_keys = (
         rules.where("host is not null and path is not null")
         .groupBy("host", "path")
@@ -131,6 +123,22 @@ def filter_urls(
             "verdict",
         )
     )
+    longest, deepest = rule_keys.agg(
+        F.coalesce(F.max(F.length("key")), F.lit(1)), F.coalesce(F.max(F.size(reverse("host"))), F.lit(1))
+    ).first()
+    # A key for the host and one for each parent domain that a rule may name.
+    levels = urls.withColumn("labels", F.slice(reverse("host"), 1, deepest + 1)).select(
+        "*", F.explode(F.sequence(F.lit(1), F.size("labels"))).alias("depth")
+    )
+    url_keys = levels.select(
+        F.substring(
+            _key(F.slice("labels", F.lit(1), F.col("depth")), F.substring("path", 1, longest)), 1, longest
+        ).alias("key"),
+        F.lit(True).alias("is_url"),
+        "row", "id", "host", "path",
+        F.lit(None).cast("string").alias("rule"),
+        F.lit(None).cast("string").alias("verdict"),
+    )
     # Ranges depend on a sample of the keys, so the sorted rows are kept for both reads.
     placed = url_keys.unionByName(rule_keys).orderBy("key", "is_url", "row").checkpoint()
 
