@@ -242,8 +242,13 @@ def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def file_number() -> Column:
-    """Number of the Parquet file that a row was read from; it follows the partitions written."""
-    return F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    """Number of the Parquet file that a row was read from, in the order of the rows written.
+
+    A file name holds the number of its task and, as a task may write several
+    files, that of the file within the task.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    return F.shiftleft(number(r"^part-(\d+)"), 32) + number(r"-c(\d+)[.]")
 
 
 def read_positions(spark: SparkSession, folder: str) -> DataFrame:
