@@ -29,13 +29,21 @@ STOP_WORDS = (
 ).split()
 
 
+#: Languages of the stop words, as documents name them.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
+
+
 class Rule(NamedTuple):
-    """A document fails the rule if ``measure`` lies below ``least`` or above ``most``."""
+    """A document fails the rule if ``measure`` lies below ``least`` or above ``most``.
+
+    With ``languages`` the rule only holds for documents in one of them.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    languages: tuple[str, ...] = ()
 
 
 #: A text that fails one of these is rejected whatever the other rules say.
@@ -48,7 +56,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "mean_word_chars", least=2, most=15),
     Rule("symbols", "symbol_ratio", most=0.2),
-    Rule("stop_words", "stop_word_ratio", least=0.02),
+    Rule("stop_words", "stop_word_ratio", least=0.02, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_ratio", most=0.5),
 )
 
@@ -60,7 +68,8 @@ def _failed(rules: tuple[Rule, ...]) -> Column:
         value = F.col(rule.measure)
         low = F.lit(False) if rule.least is None else value < rule.least
         high = F.lit(False) if rule.most is None else value > rule.most
-        broken.append(F.when(low | high, F.lit(rule.name)))
+        holds = F.col("language").isin(*rule.languages) if rule.languages else F.lit(True)
+        broken.append(F.when(holds & (low | high), F.lit(rule.name)))
     return F.array_compact(F.array(*broken))
 
 
@@ -69,6 +78,7 @@ def measure_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     rules: tuple[Rule, ...] = RULES,
+    lang_column: str = "lang",
 ) -> DataFrame:
     """One row per input row: the id, the measures and the rules it fails.
 
@@ -81,15 +91,23 @@ def measure_quality(
     an entry. A null text counts as empty and fails ``too_short``; a null id is
     kept as it is, and equal rows give equal results.
 
+    Rules about words of a language hold where ``lang_column`` names it (``en``,
+    ``EN`` or ``en-GB``); other languages and texts without one, also for lack of
+    the column, are judged by the other rules.
+
     Runs of three words are compared by a 64-bit hash within one text.
     """
+    named = F.col(lang_column) if lang_column in docs.columns else F.lit(None)
     text = docs.select(
-        F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("text")
+        F.col(id_column),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        F.lower(F.regexp_extract(named.cast("string"), "^[A-Za-z]*", 0)).alias("language"),
     )
     # Later steps use each array more than once, which keeps Spark from
     # evaluating it again for every element.
     split = text.select(
         id_column,
+        "language",
         F.split("text", GAP, -1).alias("pieces"),
         F.filter(F.split("text", "\n", -1), lambda x: F.btrim(x, F.lit(" \t\n\v\f\r")) != "").alias(
             "lines"
@@ -142,6 +160,7 @@ def measure_quality(
     )
     counts = repeated.select(
         id_column,
+        "language",
         F.size("words").cast("long").alias("n_words"),
         F.col("word_chars").cast("long").alias("word_chars"),
         F.col("n_symbols").cast("long").alias("n_symbols"),
@@ -168,7 +187,7 @@ def measure_quality(
             "base_failed": F.size("failed_base") > 0,
             "kept": F.size("failed_base") + F.size("failed_rules") == 0,
         }
-    )
+    ).drop("language")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,10 +207,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(
-    docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES
+    docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] = RULES, lang_column: str = "lang"
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text breaks no rule."""
-    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    lang = F.col(lang_column) if lang_column in docs.columns else F.lit(None)
+    texts = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"), lang.alias("lang"))
     # The row number keeps the filter where it is: moved below the measures it
     # would contain each of them many times over.
     judged = measure_quality(texts, "row", "text", rules).select(

@@ -1,7 +1,7 @@
 import random
 import re
 
-from starlens.llm.quality import STOP_WORDS, measure_quality
+from starlens.llm.quality import STOP_WORDS, drop_low_quality, measure_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +69,14 @@ def test_empty_table_and_extra_columns(make_docs):
     assert measured(make_docs([])) == []
     docs = make_docs([(1, "a b")]).selectExpr("*", "1 as words", "2 as runs", "'x' as kept")
     assert len(measured(docs)) == 1
+
+
+def test_languages_without_stop_words_are_kept(spark):
+    """Invented Polish prose; words are numbered so that none repeat."""
+    polish = " ".join(f"{w}{i}" for i in range(20) for w in "rzeka ogród okno zima most".split())
+    rows = [(1, polish, "pl"), (2, polish, None), (3, polish, "en"), (4, polish, "EN-gb"), (5, polish, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {i: k for i, _, k in measured(docs)} == {1: True, 2: True, 3: False, 4: False, 5: True}
+    assert sorted(r.doc_id for r in drop_low_quality(docs).collect()) == [1, 2, 5]
+    assert drop_low_quality(docs.drop("lang")).count() == 5
+    assert drop_low_quality(docs.limit(0)).collect() == []
