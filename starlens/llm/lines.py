@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.corpus import read_table
+from starlens.llm.corpus import free_name, read_table
 from starlens.storage import new_folder
 
 
@@ -47,50 +51,68 @@ def repeated_lines(
     return later.groupBy("place.row").agg(F.collect_list("place.line").alias("lines"))
 
 
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def _cut(text: str, gone: list[int]) -> tuple[str, int, list[dict[str, int]]]:
+    """``text`` without the lines numbered ``gone``, its number of lines, and where those stood."""
+    lines = text.split("\n")
+    starts = [0, *accumulate(len(line) + 1 for line in lines)]
+    spans = [{"start": starts[i], "end": starts[i] + len(lines[i])} for i in sorted(gone)]
+    for i in gone:
+        lines[i] = None
+    return "\n".join(line for line in lines if line is not None), len(starts) - 1, spans
+
+
+def _without_lines(text_column: str, gone_column: str):
+    """Cuts the lines listed in ``gone_column`` from the texts, in time proportional to their length."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, gone = batch.column(text_column), batch.column(gone_column)
+            kept, n_lines, spans = [], [], []
+            for text, lines in zip(texts, gone):
+                text, lines = text.as_py(), lines.as_py()
+                cut = (text, 0, []) if text is None else _cut(text, lines or [])
+                for column, value in zip((kept, n_lines, spans), cut):
+                    column.append(value)
+            columns = {n: batch.column(n) for n in batch.schema.names if n != gone_column}
+            columns[text_column] = pa.array(kept, texts.type)
+            columns |= {
+                "n_lines": pa.array(n_lines, pa.int64()),
+                "n_removed": pa.array(map(len, spans), pa.int64()),
+                "removed": pa.array(spans, _SPANS),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
 def drop_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``docs`` with later copies of lines cut from the text, and what was cut.
 
     Added columns: ``n_lines``, ``n_removed`` and ``removed``, an array of
-    (start, end) in characters of the original text, line ends not included. A
-    null text stays null and has no lines. Of rows that repeat both id and text
-    one keeps its lines.
+    (start, end) in characters of the original text, line ends not included.
+    They replace columns of ``docs`` with these names. A null text stays null and
+    has no lines. Of rows that repeat both id and text one keeps its lines. The
+    time grows with the length of a text, however many lines it has or loses.
     """
     spark = docs.sparkSession
+    added = ("n_lines", "n_removed", "removed")
+    docs = docs.select(*[c for c in docs.columns if c.lower() not in added])
+    row, gone = free_name(docs, "row_number"), free_name(docs, "gone_lines")
     # Written once, as row numbers may differ each time that docs are computed.
     folder = new_folder(spark, "numbered-documents")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    gone = repeated_lines(numbered, id_column, text_column, "__row").withColumnsRenamed(
-        {"row": "__row", "lines": "__lines"}
-    )
-    joined = numbered.join(gone, "__row", "left").withColumn("__units", F.split(text_column, "\n", -1))
-    is_gone = lambda i: F.coalesce(F.array_contains("__lines", i), F.lit(False))
-    # A line starts after all earlier lines and their ends.
-    placed = F.aggregate(
-        "__units",
-        F.struct(F.lit(0).alias("at"), F.lit(0).alias("i"), F.array().cast("array<struct<start:int,end:int>>").alias("cut")),
-        lambda a, unit: F.struct(
-            (a["at"] + F.length(unit) + 1).alias("at"),
-            (a["i"] + 1).alias("i"),
-            F.when(
-                is_gone(a["i"]),
-                F.concat(a["cut"], F.array(F.struct(a["at"].alias("start"), (a["at"] + F.length(unit)).alias("end")))),
-            ).otherwise(a["cut"]).alias("cut"),
-        ),
-        lambda a: a["cut"],
+    repeated = repeated_lines(numbered, id_column, text_column, row).withColumnsRenamed({"row": row, "lines": gone})
+    joined = numbered.join(repeated, row, "left").drop(row)
+    out = docs.withColumns({n: F.lit(0).cast("long") for n in added[:2]}).withColumn(
+        "removed", F.array().cast("array<struct<start: int, end: int>>")
     )
-    changed = F.col("__lines").isNotNull()
-    kept = F.array_join(F.filter("__units", lambda unit, i: ~is_gone(i)), "\n")
-    return joined.withColumns(
-        {
-            "n_lines": F.coalesce(F.size("__units"), F.lit(0)).cast("long"),
-            "n_removed": F.coalesce(F.size("__lines"), F.lit(0)).cast("long"),
-            "removed": F.when(changed, placed).otherwise(F.array()),
-            text_column: F.when(changed, kept).otherwise(F.col(text_column)),
-        }
-    ).drop("__row", "__lines", "__units")
+    return joined.mapInArrow(_without_lines(text_column, gone), out.schema)
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

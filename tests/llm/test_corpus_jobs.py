@@ -5,6 +5,8 @@ import collections
 import json
 import random
 import re
+import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -221,3 +223,75 @@ def test_repeated_strings_go(make_docs, keep_first, max_pieces):
         }
         assert kept[i] == bytes(b for p, b in enumerate(data) if p not in gone)
     assert string_ranks(np.frombuffer(b"abab", np.uint8), 2).tolist() == [0, 1, 0]
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keeps small sort ranges apart, as on a large table."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield spark
+    spark.conf.set(name, before)
+
+
+def test_urls_of_any_length_get_their_rule(many_ranges):
+    spark = many_ranges
+    rules = spark.createDataFrame(list(PAGE_RULES), "host string, path string, verdict string")
+    tail = "x" * 200_000
+    urls = [f"http://a{i}.example.org/es/{tail}" for i in range(12)] + [f"http://{'a.' * 100_000}com/de/{tail}"]
+    urls += [f"http://{tail}.org/fr/", f"http://com{tail}/de/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.rule for r in filter_urls(pages, rules).select("page_id", "rule").collect()}
+    assert found == {**{i: "example.org/es/" for i in range(12)}, 12: "com/de/", 13: "org/", 14: None}
+    nothing = filter_urls(pages, rules.limit(0)).select("rule", "verdict").distinct().collect()
+    assert [tuple(r) for r in nothing] == [(None, "allow")]
+
+
+def test_positions_hold_when_tasks_write_several_files(spark, make_docs):
+    name = "spark.sql.files.maxRecordsPerFile"
+    docs = make_docs([(i, f"text {i} " * (i % 5)) for i in range(200)])
+    spark.conf.set(name, 7)
+    try:
+        folder, mixed = new_folder(spark, "tokens"), new_folder(spark, "mixed")
+        write_tokens(docs, folder)
+        mixed_documents(docs).write.parquet(mixed)
+        trained = write_token_files(spark, spark.read.parquet(mixed), mixed).orderBy("start").collect()
+    finally:
+        spark.conf.unset(name)
+    rows = sorted(read_positions(spark, folder).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == list(range(200))
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(200)]
+    tokens = {r.doc_id: r.tokens for r in spark.read.parquet(folder).collect()}
+    assert all(r.ids_crc32 == zlib.crc32(np.array(tokens[r.doc_id], "<u4").tobytes()) for r in rows)
+    assert [r.doc_id for r in trained] == [r.doc_id for r in mixed_documents(docs).collect()]
+
+
+def test_very_many_lines_take_little_time(make_docs):
+    lines = [f"line {i}" for i in range(100_000)]
+    docs = make_docs([(1, "\n".join(lines)), (2, "\n".join(lines)), (3, "new\n" + lines[7])])
+    docs = docs.selectExpr("*", "'x' AS Removed", "1 AS row_number", "2 AS gone_lines")
+    began = time.monotonic()
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in drop_repeated_lines(docs).collect()}
+    assert time.monotonic() - began < 60
+    assert found == {1: (100_000, 0, "\n".join(lines)), 2: (100_000, 100_000, ""), 3: (2, 1, "new")}
+
+
+def test_lines_equal_plain_removal(make_docs):
+    pick = random.Random(8)
+    parts = ["a b", "A  b", "", " ", "long line " * 30, "é", "\t", "x", "y\r"]
+    rows = [(i, "\n".join(pick.choices(parts, k=pick.randint(0, 9)) + [f"own {i}"])) for i in range(60)]
+    seen, wanted = set(), {}
+    for i, text in rows:
+        kept, at, cut = [], 0, []
+        for line in text.split("\n"):
+            plain = " ".join(line.lower().split())
+            if plain and plain in seen:
+                cut.append((at, at + len(line)))
+            else:
+                kept.append(line)
+            seen.add(plain)
+            at += len(line) + 1
+        wanted[i] = ("\n".join(kept), cut)
+    found = drop_repeated_lines(make_docs(rows)).collect()
+    assert {r.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in found} == wanted
