@@ -5,12 +5,18 @@ texts that share most runs differ in few bits. The tree splits fingerprints by
 their distance from chosen points: fingerprints within ``r`` bits of each other
 have distances from any point that differ by ``r`` at most, so only those near a
 boundary have to be looked up on both sides.
+
+Every level of the tree copies more fingerprints, so the tree that deals them to
+shards has few levels at any size. Within a shard they are dealt on by their
+bits: cut into ``r + 2`` blocks, two fingerprints that differ in ``r`` bits agree
+in two blocks at least, so it is enough to compare those that share two blocks.
+Where very many do, a tree of their own leads to the close ones.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -21,20 +27,23 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from starlens.llm.corpus import read_table
-from starlens.llm.graph import connected_components
+from starlens.operators.components import connected_components
 from starlens.storage import shared_root
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 
-#: The top of the tree is fitted on at most this many distinct fingerprints.
+#: The tree that deals fingerprints to shards is fitted on at most this many.
 SAMPLE_SIZE = 20_000
 
-#: Distinct fingerprints that belong to one shard, on average.
-SHARD_SIZE = 10_000
+#: Levels of that tree. Each makes about 1.5 times as many copies.
+TREE_LEVELS = 2
+
+#: Up to this many fingerprints that share two blocks are compared one by one.
+FEW = 16
 
-#: Below this many comparisons a part of a shard is compared directly.
+#: Below this many comparisons fingerprints are compared directly.
 DIRECT_PAIRS = 1 << 20
 
 
@@ -149,7 +158,7 @@ def _close_pairs(members: np.ndarray, others: np.ndarray, points: np.ndarray, re
 
 
 def _linked(members: np.ndarray, points: np.ndarray, reach: int) -> np.ndarray:
-    """For each point the least position it is linked to through pairs of this shard."""
+    """For each point the least position it is linked to through pairs with ``members``."""
     root = np.arange(len(points))
     for pairs in _close_pairs(np.flatnonzero(members), np.arange(len(points)), points, reach):
         while True:
@@ -162,31 +171,79 @@ def _linked(members: np.ndarray, points: np.ndarray, reach: int) -> np.ndarray:
     return root
 
 
+def _block_masks(reach: int) -> list[int]:
+    """The bits to compare: every two of ``reach + 2`` blocks, as signed numbers."""
+    edges = np.linspace(0, 64, reach + 3).astype(int).tolist()
+    blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
+    return [(a | b) - (((a | b) >> 63) << 64) for a, b in combinations(blocks, 2)]
+
+
+def _links(rows: pd.DataFrame, reach: int) -> Iterator[pd.DataFrame]:
+    """Links between the close fingerprints of whole runs with equal ``part`` and ``bits``."""
+    values, home = rows["fingerprint"].to_numpy(), rows["home"].to_numpy()
+    part, bits = rows["part"].to_numpy(), rows["bits"].to_numpy()
+    new = np.ones(len(rows), bool)
+    new[1:] = (part[1:] != part[:-1]) | (bits[1:] != bits[:-1])
+    starts = np.flatnonzero(new)
+    sizes = np.diff(starts, append=len(rows))
+    small = np.repeat(sizes <= FEW, sizes)
+    run = np.cumsum(new)
+    for step in range(1, int(sizes[sizes <= FEW].max(initial=0))):
+        i = np.flatnonzero(small[step:] & (run[step:] == run[:-step]))
+        close = np.bitwise_count(values[i] ^ values[i + step]) <= reach
+        i = i[close & (home[i] | home[i + step])]
+        yield pd.DataFrame({"a": values[i], "b": values[i + step]})
+    for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW]):
+        own = values[start : start + size]
+        root = _linked(home[start : start + size], own, reach)
+        moved = np.flatnonzero(root != np.arange(size))
+        yield pd.DataFrame({"a": own[moved], "b": own[root[moved]]})
+
+
 def close_fingerprints(points: DataFrame, reach: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that join all distinct ``fingerprint`` values within ``reach`` bits.
 
-    Not every close pair is a row: in each shard the members of a group are
+    Not every close pair is a row: many fingerprints that share their blocks are
     linked to one of them, which keeps a group's rows in proportion to its size.
+    The copies made of a fingerprint don't grow with their number, nor does what
+    a task holds: only fingerprints that share two blocks have to meet.
     """
-    total = points.count()
-    depth = max(0, math.ceil(math.log2(max(total, 1) / SHARD_SIZE)))
     sample = points.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).toPandas()
-    tree = _fit(sample["fingerprint"].to_numpy(), depth, reach)
+    tree = _fit(sample["fingerprint"].to_numpy(), TREE_LEVELS, reach)
+    masks = _block_masks(reach)
 
     def place(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             values = frame["fingerprint"].to_numpy()
             for shard, at, home in _shards_of(tree, values, reach):
-                yield pd.DataFrame({"shard": shard, "fingerprint": values[at], "home": home})
-
-    def link(shard: pd.DataFrame) -> pd.DataFrame:
-        values = shard["fingerprint"].to_numpy()
-        root = _linked(shard["home"].to_numpy(), values, reach)
-        moved = np.flatnonzero(root != np.arange(len(values)))
-        return pd.DataFrame({"a": values[moved], "b": values[root[moved]]})
-
-    placed = points.mapInPandas(place, "shard int, fingerprint long, home boolean")
-    return placed.groupBy("shard").applyInPandas(link, "a long, b long")
+                for number, mask in enumerate(masks):
+                    yield pd.DataFrame(
+                        {
+                            "part": np.int32(shard * len(masks) + number),
+                            "bits": values[at] & np.int64(mask),
+                            "fingerprint": values[at],
+                            "home": home,
+                        }
+                    )
+
+    def link(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for frame in frames:
+            if frame.empty:
+                continue
+            last = frame.iloc[-1]
+            same = (frame["part"] == last["part"]) & (frame["bits"] == last["bits"])
+            # The last run may go on in the next frame.
+            if not same.all() or held and (held[-1].iloc[-1][["part", "bits"]] != last[["part", "bits"]]).any():
+                yield from _links(pd.concat([*held, frame[~same]], ignore_index=True), reach)
+                held = []
+            held.append(frame[same])
+        if held:
+            yield from _links(pd.concat(held, ignore_index=True), reach)
+
+    placed = points.mapInPandas(place, "part int, bits long, fingerprint long, home boolean")
+    runs = placed.repartition("part", "bits").sortWithinPartitions("part", "bits")
+    return runs.mapInPandas(link, "a long, b long")
 
 
 def near_duplicates(

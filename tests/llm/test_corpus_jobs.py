@@ -9,12 +9,13 @@ import time
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from xxhash import xxh64_intdigest
 
 from corpus_pipeline import write_token_files
 from starlens.llm.decontamination import benchmark_matches, drop_contaminated
-from starlens.llm.graph import connected_components
 from starlens.llm.lines import drop_repeated_lines
 from starlens.llm.mixing import mix_sources, mixed_documents
 from starlens.llm.repeats import remove_repeats, string_ranks
@@ -29,6 +30,7 @@ from starlens.llm.tokens import (
     write_tokens,
 )
 from starlens.llm.urls import PAGE_RULES, filter_urls
+from starlens.operators.components import connected_components
 from starlens.storage import new_folder
 
 ODD = [(1, None), (2, ""), (3, " \n "), (None, "no id"), (4, "twice"), (4, "twice"), (5, "long " * 30_000)]
@@ -132,9 +134,9 @@ def test_one_of_equal_rows_keeps_its_lines(make_docs):
     assert got == [("1", "", 2), ("1", "a\nb", 0), ("None", "", 1), ("None", "", 1), ("None", "c", 0)]
 
 
-def test_close_fingerprints_are_linked_in_every_shard(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "SHARD_SIZE", 40)
-    monkeypatch.setattr(simhash, "DIRECT_PAIRS", 500)
+@pytest.mark.parametrize("few, levels", [(1, 4), (3, 0), (16, 2)])
+def test_close_fingerprints_are_linked_in_every_shard(spark, monkeypatch, few, levels):
+    monkeypatch.setattr(simhash, "TREE_LEVELS", levels)
     pick = random.Random(2)
     points = {0}
     for _ in range(60):
@@ -150,6 +152,30 @@ def test_close_fingerprints_are_linked_in_every_shard(spark, monkeypatch):
     frame = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
     found = {r.node: r.root for r in connected_components(simhash.close_fingerprints(frame)).collect()}
     assert [found.get(int(v), int(v)) for v in values] == root.tolist()
+    # Runs of every length, in this process as the sizes are patched here.
+    monkeypatch.setattr(simhash, "FEW", few)
+    monkeypatch.setattr(simhash, "DIRECT_PAIRS", 500)
+    runs = pd.DataFrame({"part": 0, "bits": np.arange(len(values)) // 40, "fingerprint": values, "home": True})
+    linked = pd.concat(simhash._links(runs, 2))
+    joined = {r.node: r.root for r in connected_components(spark.createDataFrame(linked)).collect()}
+    near = [(a, b) for k in range(0, len(values), 40) for a in values[k : k + 40] for b in values[k : k + 40]
+            if np.bitwise_count(a ^ b) <= 2]
+    least = {int(v): int(v) for v in values}
+    for _ in values:
+        for a, b in near:
+            least[int(a)] = min(least[int(a)], least[int(b)])
+    assert all(joined.get(v, v) == least[v] for v in least)
+
+
+def test_fingerprints_equal_a_plain_count():
+    texts = ["", None, "one", "One two", "a b c d e f g", "Éa\u00a0b c  d\te\nf", "x y z " * 40]
+    for text in texts:
+        words = [w for w in re.split("[\x20\x09-\x0D]+", text or "") if w]
+        words = ["".join(c.lower() if "A" <= c <= "Z" else c for c in w) for w in words]
+        runs = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxh64_intdigest(run.encode(), 42) for run in runs]
+        wanted = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) % (1 << 64) == wanted
 
 
 def test_one_near_duplicate_stays(make_docs):
@@ -295,3 +321,32 @@ def test_lines_equal_plain_removal(make_docs):
         wanted[i] = ("\n".join(kept), cut)
     found = drop_repeated_lines(make_docs(rows)).collect()
     assert {r.doc_id: (r.text, [tuple(s) for s in r.removed]) for r in found} == wanted
+
+
+def test_small_sources_meet_their_targets_despite_long_documents(make_docs):
+    pick = random.Random(9)
+    rows = [(i, "w " * pick.choice([1, 2, 3, 5, 8, 8, 8, 8, 8, 300])) for i in range(1400)]
+    docs = make_docs(rows, [f"s{i % 7}" for i in range(1400)])
+    mixed, by = mix_sources(docs).collect(), collections.defaultdict(list)
+    assert mix_sources(docs).exceptAll(mix_sources(docs)).count() == 0
+    for row in mixed:
+        by[row.source].append(row)
+        assert row.taken == len(row.times) * row["size"] <= 3 * row["size"]
+    sizes = {s: sum(r["size"] for r in own) for s, own in by.items()}
+    rest, weights = sum(sizes.values()), {s: (5, 2, 1)[k % 3] for k, s in enumerate(sorted(sizes))}
+    targets = {}
+    while weights:
+        full = [s for s, w in weights.items() if rest * w / sum(weights.values()) > 3 * sizes[s]]
+        if not full:
+            targets |= {s: rest * w / sum(weights.values()) for s, w in weights.items()}
+            break
+        for s in full:
+            targets[s] = 3 * sizes[s]
+            rest -= targets[s]
+            del weights[s]
+    for s, own in by.items():
+        assert own[0].target == pytest.approx(targets[s])
+        # Half of the shortest document that could still be added, if any is short.
+        least = min(len(r.times) for r in own)
+        left_out = min(r["size"] for r in own if len(r.times) == least)
+        assert abs(sum(r.taken for r in own) - targets[s]) <= max(left_out / 2, 0.001 * targets[s])
