@@ -56,8 +56,8 @@ AsOf = str | dt.date | None
 COMPACT_EVERY = 16
 
 #: Buckets of a store, to be set with the number of keys: a batch rewrites the
-#: totals of those that it touches, and each costs at least one small file.
-BUCKETS = 16
+#: totals of those that it touches.
+BUCKETS = 64
 
 #: Table property with the last batch that a report shows.
 BATCH_PROPERTY = "starlens.last_batch"
@@ -112,13 +112,12 @@ def _mark(spark: SparkSession, folder: str, batch_id: int, buckets: Iterable[int
 
 
 def _write(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Writes ``df`` as batch ``batch_id`` of ``folder``, with few files per bucket.
+    """Writes ``df`` as batch ``batch_id`` of ``folder``, sorted so that reads can skip buckets.
 
     Rebalancing splits a bucket that a busy key has made large.
     """
-    df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-        f"{folder}/batch_id={batch_id}"
-    )
+    rows = df.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType, batches: Iterable[int]) -> DataFrame:
