@@ -3,6 +3,10 @@
 Documents are taken in shards. The start positions of each shard's words are
 sorted by the words that follow them (a suffix array), and each run of words
 from the benchmark is looked up in that order by binary search.
+
+A benchmark too large for one pass is searched in parts, but only in documents
+that may match: those that share with it the least hash of several word runs in
+a row, as every two equal windows do.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starlens.llm.corpus import read_table
 from starlens.llm.words import LOWER_ALPHANUMERIC, recoded, slices, split_words
+from starlens.storage import checkpointed
 
 #: Words of a benchmark item that in a row make a match. Shorter items count whole.
 WINDOW_WORDS = 13
@@ -26,9 +32,15 @@ WINDOW_WORDS = 13
 #: Least percentage of a document's words inside matches that makes it contaminated.
 MIN_HIT_PERCENT = 5
 
-#: Benchmark text sent to the executors at a time. A larger benchmark takes several passes.
+#: Benchmark text sent to the executors at a time. A larger benchmark takes several
+#: passes over the documents that may hold any of it.
 BLOCK_BYTES = 32 << 20
 
+#: Words hashed together to tell which documents these are.
+SEED_WORDS = 7
+
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 
 class Matches(NamedTuple):
     """Matches in a shard: word positions ``start`` to ``end``, and the window matched."""
@@ -161,17 +173,68 @@ def _add_findings(items: list[tuple[str, str]], window_words: int, names_out: li
     return run
 
 
-def _blocks(
-    benchmark: DataFrame, id_column: str, text_column: str
-) -> tuple[Iterator[list[tuple[str, str]]], int]:
-    """The items with a text in blocks of about ``BLOCK_BYTES``, and the number of blocks."""
-    items = benchmark.where(F.col(text_column).isNotNull()).select(
-        F.coalesce(F.col(id_column).cast("string"), F.lit("null")).alias("name"), F.col(text_column).alias("text")
+def window_seeds(texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds of all windows in ``texts`` (no nulls), and the text that each is in.
+
+    A window's seed is the least hash of ``SEED_WORDS`` words in a row within it.
+    Equal windows have equal seeds. Neighbours mostly share theirs, which is then
+    given once, so that seeds are far fewer than windows.
+    """
+    words = split_words(recoded(texts, LOWER_ALPHANUMERIC))
+    run = min(SEED_WORDS, window_words)
+    hashes = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    codes = hashes[words.index]
+    n_windows = max(0, len(codes) - window_words + 1)
+    runs = np.zeros(max(0, len(codes) - run + 1), np.uint64)
+    for place in range(run):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + codes[place : place + len(runs)]
+    runs ^= runs >> np.uint64(32)
+    seeds = runs[:n_windows]
+    for place in range(1, window_words - run + 1):
+        seeds = np.minimum(seeds, runs[place : place + n_windows])
+    text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))[:n_windows]
+    whole = np.arange(n_windows) + window_words <= words.bounds[text + 1]
+    # Neighbours with the same seed stand in a row.
+    new = np.ones(n_windows, bool)
+    new[1:] = (seeds[1:] != seeds[:-1]) | (text[1:] != text[:-1]) | ~whole[:-1]
+    return seeds[whole & new].view(np.int64), text[whole & new]
+
+
+def _text_seeds(window_words: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in slices(batch.column("text")):
+                seeds, text = window_seeds(texts, window_words)
+                keys = batch.column("key").take(pa.array(text + first))
+                yield pa.RecordBatch.from_arrays([pa.array(seeds), keys], names=["seed", "key"])
+
+    return run
+
+
+def _sharing_seeds(texts: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Keys (hashes) of the ``texts`` that share a window's seed with any of ``items``."""
+    text_seeds, item_seeds = (
+        df.select("text", F.xxhash64("text").alias("key")).mapInArrow(_text_seeds(window_words), "seed long, key long")
+        for df in (texts, items)
     )
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n = max(1, -(-size // BLOCK_BYTES))
-    parts = (items.where(F.pmod(F.xxhash64("name", "text"), F.lit(n)) == k) for k in range(n))
-    return ([(r.name, r.text) for r in part.collect()] for part in parts), n
+    return text_seeds.join(item_seeds.select("seed").distinct(), "seed", "left_semi").select("key").distinct()
+
+
+def _search(found: DataFrame, items: DataFrame, n_blocks: int, window_words: int, with_text: bool) -> DataFrame:
+    """Adds to ``found`` what its texts share with ``items``, taken in ``n_blocks`` parts."""
+    for k in range(n_blocks):
+        part = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(n_blocks)) == k)
+        # About BLOCK_BYTES.
+        block = [(r.name, r.text) for r in part.collect()]
+        # Cut between passes, so that a task holds one block at a time.
+        found = checkpointed(found) if k else found
+        names = [n for n in found.columns if n != "text" or with_text or k + 1 < n_blocks]
+        found = found.mapInArrow(_add_findings(block, window_words, names), found.select(*names).schema)
+    return found
+
+
+def _n_blocks(items: DataFrame) -> int:
+    return max(1, -(-(items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // BLOCK_BYTES))
 
 
 def benchmark_matches(
@@ -191,6 +254,10 @@ def benchmark_matches(
     items matched. Words are runs of letters, digits and characters beyond
     ASCII, compared without regard to the case of A-Z. A null text has no words;
     items without words match nothing.
+
+    A benchmark of more than ``BLOCK_BYTES`` is searched in parts. All documents
+    are then read for the items shorter than a window; for the others only those
+    that may hold one of their windows.
     """
     found = docs.select(
         F.struct(*(F.col(c) for c in docs.columns if c != text_column)).alias("row"),
@@ -199,13 +266,20 @@ def benchmark_matches(
         F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
-    blocks, n_blocks = _blocks(benchmark, item_id_column, item_text_column)
-    for k, items in enumerate(blocks):
-        # Cut between passes, so that a task holds one block at a time.
-        found = found.checkpoint() if k else found
-        names = [n for n in found.columns if n != "text" or with_text or k + 1 < n_blocks]
-        found = found.mapInArrow(_add_findings(items, window_words, names), found.select(*names).schema)
-    return found
+    items = benchmark.where(F.col(item_text_column).isNotNull()).select(
+        F.coalesce(F.col(item_id_column).cast("string"), F.lit("null")).alias("name"),
+        F.col(item_text_column).alias("text"),
+    )
+    n_blocks = _n_blocks(items)
+    if n_blocks == 1:
+        return _search(found, items, 1, window_words, with_text)
+    is_short = F.regexp_count("text", F.lit(_WORD)) < window_words
+    short, long = items.where(is_short), items.where(~is_short)
+    found = _search(found, short, _n_blocks(short), window_words, with_text=True)
+    candidates = checkpointed(_sharing_seeds(found, long, window_words))
+    same = F.xxhash64("text") == F.col("key")
+    searched = _search(found.join(candidates, same, "left_semi"), long, _n_blocks(long), window_words, with_text)
+    return found.join(candidates, same, "left_anti").select(*searched.columns).union(searched)
 
 
 def _is_contaminated(hit: str = "n_hit", words: str = "n_words"):

@@ -15,9 +15,10 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from corpus_pipeline import write_token_files
+from starlens.llm import decontamination
 from starlens.llm.decontamination import benchmark_matches, drop_contaminated
 from starlens.llm.lines import drop_repeated_lines
-from starlens.llm.mixing import mix_sources, mixed_documents
+from starlens.llm.mixing import SCHEDULES, mix_sources, mixed_documents, source_targets
 from starlens.llm.repeats import remove_repeats, string_ranks
 from starlens.llm.secrets import find_secrets, scan_secrets
 from starlens.llm import simhash
@@ -184,7 +185,9 @@ def test_one_near_duplicate_stays(make_docs):
     assert sorted(r.doc_id for r in kept) == [1, 2, 5]
 
 
-def test_benchmark_passages_are_found(spark, make_docs):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 150])
+def test_benchmark_passages_are_found(spark, make_docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     pick = random.Random(4)
     words = "ab c de É x1".split()
     items = [(i, " ".join(pick.choices(words, k=n))) for i, n in enumerate([2, 5, 13, 20, 40])] + [(9, "?"), (8, None)]
@@ -211,6 +214,37 @@ def test_benchmark_passages_are_found(spark, make_docs):
     assert 40 not in {r.doc_id for r in drop_contaminated(make_docs(docs), benchmark).collect()}
 
 
+def test_equal_windows_share_a_seed():
+    pick = random.Random(5)
+    text = lambda n: pick.choices([f"w{i}" for i in range(400)], k=n)
+    shared = text(13)
+    texts = [[*text(pick.randint(0, 50)), *shared, *text(pick.randint(0, 50))] for _ in range(40)] + [text(12), []]
+    seeds, owner = decontamination.window_seeds(pa.array([" ".join(t) for t in texts]), 13)
+    by_text = [set(seeds[owner == i].tolist()) for i in range(len(texts))]
+    assert set.intersection(*by_text[:40]) and not by_text[40] and not by_text[41]
+    assert len(seeds) < sum(len(t) for t in texts) / 2
+
+
+@pytest.mark.parametrize("sizes", [[900, 5, 70, 3, 0, 40, 8], [4], [0, 0], [10, 1000, 1000], []])
+def test_targets_equal_repeated_sharing(spark, sizes):
+    names = [f"s{i:02}" for i in range(len(sizes))]
+    if names:
+        names[-1] = None
+    weight = {n: sum(SCHEDULES[i % 3]) / 2 for i, n in enumerate(names)}
+    limit = {n: 3 * size for n, size in zip(names, sizes)}
+    left, open_names, expected = sum(sizes), set(names), {}
+    while open_names:
+        share = {n: left * weight[n] / sum(weight[o] for o in open_names) for n in open_names}
+        full = {n for n in open_names if share[n] > limit[n]}
+        expected |= {n: limit[n] for n in full} if full else share
+        left -= sum(limit[n] for n in full)
+        open_names = open_names - full if full else set()
+    rows = spark.createDataFrame(list(zip(names, sizes)), "source string, source_size long")
+    found = {r.source: r for r in source_targets(rows).collect()}
+    assert {n: r.target for n, r in found.items()} == pytest.approx(expected)
+    assert [found[n].before for n in names] == [sum(sizes[:i]) for i in range(len(sizes))]
+
+
 def test_sources_come_near_their_targets(make_docs):
     pick = random.Random(6)
     rows = [(i, "w " * pick.randint(0, 9)) for i in range(900)] + [(None, None), (7, "w")]
