@@ -106,9 +106,9 @@ def merged_batches(spark: SparkSession, store: str) -> list[int]:
 
 def _mark(spark: SparkSession, folder: str, batch_id: int, buckets: Iterable[int] = ()) -> None:
     """Writes the marker of ``batch_id``: one row, and one per bucket."""
-    rows = [(None,), *[(b,) for b in buckets]]
-    marks = spark.createDataFrame(rows, "bucket int").withColumn("written_at", F.current_timestamp())
-    marks.coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    rows = F.array(F.lit(None).cast("int"), *[F.lit(b) for b in buckets])
+    marks = spark.range(1, numPartitions=1).select(F.explode(rows).alias("bucket"), F.current_timestamp().alias("written_at"))
+    marks.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def _write(df: DataFrame, folder: str, batch_id: int) -> None:
