@@ -16,11 +16,11 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starlens.llm.corpus import read_table
 from starlens.llm.words import LOWER_ALPHANUMERIC, recoded, slices, split_words
@@ -182,7 +182,7 @@ def window_seeds(texts: pa.Array, window_words: int) -> tuple[np.ndarray, np.nda
     """
     words = split_words(recoded(texts, LOWER_ALPHANUMERIC))
     run = min(SEED_WORDS, window_words)
-    hashes = pd.util.hash_array(words.vocabulary.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+    hashes = np.fromiter(map(xxh64_intdigest, words.vocabulary.to_pylist()), np.uint64, len(words.vocabulary))
     codes = hashes[words.index]
     n_windows = max(0, len(codes) - window_words + 1)
     runs = np.zeros(max(0, len(codes) - run + 1), np.uint64)
