@@ -38,6 +38,9 @@ KNOWN_PIECES = 200_000
 #: Pieces encoded in one go.
 PIECES_AT_ONCE = 1_000
 
+#: New words encoded in one go. Each takes far more memory on the way than its ids do.
+WORDS_AT_ONCE = 10_000
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
@@ -143,11 +146,14 @@ class WordEncoder:
         places = pc.fill_null(found, 0).to_numpy().copy()
         places[missing.to_numpy(zero_copy_only=False)] = len(self._known) + np.arange(len(new))
         if len(new):
-            coded = self._code(new.to_pylist())
-            sizes = np.array([len(c) // 4 for c in coded], np.int64)
+            ids, sizes = [self._ids], []
+            for first in range(0, len(new), WORDS_AT_ONCE):
+                coded = self._code(new.slice(first, WORDS_AT_ONCE).to_pylist())
+                ids.append(np.frombuffer(b"".join(coded), np.int32))
+                sizes += [len(c) // 4 for c in coded]
             self._known = pa.concat_arrays([self._known, new])
-            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(coded), np.int32)])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
+            self._ids = np.concatenate(ids)
+            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes, dtype=np.int64)])
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
