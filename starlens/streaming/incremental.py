@@ -1,14 +1,13 @@
-"""Merging delivered batches of order lines into the published reports.
+"""Merging delivered batches of order lines into published tables of totals.
 
 Each call merges one batch, identified by a caller-chosen ``batch_id``, into a
-report table. Report keys are dealt to ``BUCKETS`` buckets by hash, and all
+table such as a report. Its keys are dealt to ``BUCKETS`` buckets by hash, and all
 state is kept by bucket under a store folder, so that a merge reads and writes
 only the buckets that its batch touches:
 
 * ``ledger/batch_id=N`` lists the buckets that batch N touched. It is written
   last: a batch counts as merged only once everything else for it is written.
-* ``lines/batch_id=N`` holds the batch as summed for the merge, so that it is
-  read once however many measures are kept.
+* ``sums/batch_id=N`` holds what batch N adds to the sums, minima and maxima.
 * ``totals/batch_id=N`` holds the totals of the touched buckets after batch N.
   A bucket's current totals are those of the last merged batch that touched it.
 * ``pairs_<count>/batch_id=N`` holds the (key, value) pairs that batch N saw
@@ -22,7 +21,7 @@ A batch already in the ledger changes nothing. A run that fails part-way leaves
 folders for a batch that is not in the ledger; they are ignored and overwritten
 when the batch is run again, so a rerun never counts a batch twice.
 
-The report table records the store, the last batch and the reporting date it
+The table records the store, the last batch and the reporting date it
 shows. If these are what the ledger says, a merge replaces only the rows of
 changed keys; otherwise (another job wrote the table, a run stopped half-way,
 another date is asked for) it is made anew from the totals, without order lines.
@@ -33,12 +32,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starlens.operators.keys import with_known_keys
 from starlens.operators.publish import publish_table, read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -48,6 +49,7 @@ from starlens.plans.reports import (
     product_report_rows,
     reporting_day,
 )
+from starlens.plans.common import dated
 from starlens.streaming.tables import STATE_PROPERTY, same_keys, upsert_table
 
 AsOf = str | dt.date | None
@@ -59,15 +61,19 @@ COMPACT_EVERY = 16
 #: totals of those that it touches.
 BUCKETS = 64
 
+#: Lines of a batch that is small enough to look its values up in the history
+#: where that lies, instead of shuffling both.
+FEW_LINES = 20_000
+
 #: Table property with the last batch that a report shows.
 BATCH_PROPERTY = "starlens.last_batch"
 
 
 @dataclass(frozen=True)
 class TotalsSpec:
-    """What to keep per key: sums, minima, maxima and exact distinct counts."""
+    """What to keep per ``keys``: sums, minima, maxima and exact distinct counts."""
 
-    key: str
+    keys: tuple[str, ...]
     sums: dict[str, Column] = field(default_factory=dict)
     mins: dict[str, Column] = field(default_factory=dict)
     maxs: dict[str, Column] = field(default_factory=dict)
@@ -112,12 +118,8 @@ def _mark(spark: SparkSession, folder: str, batch_id: int, buckets: Iterable[int
 
 
 def _write(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Writes ``df`` as batch ``batch_id`` of ``folder``, sorted so that reads can skip buckets.
-
-    Rebalancing splits a bucket that a busy key has made large.
-    """
-    rows = df.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-    rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Writes ``df`` as batch ``batch_id`` of ``folder``, sorted so that reads can skip buckets."""
+    df.sortWithinPartitions("bucket").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType, batches: Iterable[int]) -> DataFrame:
@@ -165,28 +167,38 @@ def _pair_history(
     return history.drop("batch_id")
 
 
-def _keyed_lines(batch: DataFrame, dim: DataFrame, spec: TotalsSpec, buckets: int) -> DataFrame:
-    """The batch summed per dimension key (NULL when unknown) and distinct-counted values.
+def _bucket(spec: TotalsSpec, buckets: int) -> Column:
+    return F.pmod(F.hash(*spec.keys), F.lit(buckets)) if spec.keys else F.lit(0)
 
-    The values get the names of their counts with an underscore before them, as
-    one of them may be called like the key.
-    """
-    keys = dim.select(F.col(spec.key).alias("_dk"))
+
+def _sums(lines: DataFrame, spec: TotalsSpec, buckets: int) -> DataFrame:
+    """Sums, minima and maxima of ``lines`` per key."""
     return (
-        batch.where(F.col("order_date").isNotNull())
-        .join(keys, batch[spec.key] == keys["_dk"], "left")
-        .groupBy(F.col("_dk").alias(spec.key), *[F.col(c).alias(f"_{n}") for n, c in spec.distincts.items()])
+        lines.groupBy(*spec.keys)
         .agg(
             *[F.sum(e).alias(n) for n, e in spec.sums.items()],
             *[F.min(e).alias(n) for n, e in spec.mins.items()],
             *[F.max(e).alias(n) for n, e in spec.maxs.items()],
         )
-        .withColumn("bucket", F.pmod(F.hash(spec.key), F.lit(buckets)))
+        .withColumn("bucket", _bucket(spec, buckets))
     )
 
 
-def _summed(partial: DataFrame, spec: TotalsSpec) -> DataFrame:
-    return partial.groupBy(spec.key, "bucket").agg(*spec.merged(*spec.distincts))
+def _totals_schema(sums: DataFrame, spec: TotalsSpec) -> T.StructType:
+    return T.StructType([*sums.schema.fields, *[T.StructField(n, T.LongType()) for n in spec.distincts]])
+
+
+def _first_seen(pairs: DataFrame, earlier: DataFrame, few: bool) -> DataFrame:
+    """The distinct rows of ``pairs`` that are not in ``earlier``.
+
+    ``few`` pairs are sent to where the earlier ones lie. Otherwise both are
+    dealt by key and value, so that a busy key spreads over all tasks.
+    """
+    columns = pairs.columns
+    if few:
+        earlier = earlier.join(F.broadcast(pairs), same_keys(earlier, pairs, columns), "left_semi")
+    both = pairs.withColumn("_seen", F.lit(False)).unionByName(earlier.withColumn("_seen", F.lit(True)))
+    return both.repartition(*columns).groupBy(*columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
 def merge_batch(
@@ -197,79 +209,83 @@ def merge_batch(
     store: str,
     done: list[int],
     compact_every: int = COMPACT_EVERY,
+    buckets: int = BUCKETS,
 ) -> tuple[DataFrame, list[int]]:
-    """Merges the summed ``lines`` of a batch not in ``done`` into the totals kept in ``store``.
+    """Merges the ``lines`` of a batch not in ``done`` into the totals kept in ``store``.
 
     Returns the new totals of the touched buckets, and these buckets; the caller
     marks the batch as merged.
     """
-    key = spec.key
-    staged = f"{store}/lines/batch_id={batch_id}"
-    lines.write.mode("overwrite").parquet(staged)
-    lines = spark.read.schema(lines.schema).parquet(staged)
-    touched = [r["bucket"] for r in lines.select("bucket").distinct().collect()]
-
-    partial = lines.groupBy(key, "bucket").agg(*spec.merged())
-    for name in spec.distincts:
-        value = F.col(f"_{name}")
-        pairs = lines.where(value.isNotNull()).select(key, value.alias("value"), "bucket").distinct()
-        earlier = _pair_history(spark, store, name, pairs.schema, done, compact_every)
-        # The history of pairs grows with every batch, the batch's own pairs
-        # don't. Unread buckets aside, a semi-join leaves only the pairs seen
-        # again, while the history is scanned if Spark can broadcast the batch.
-        earlier = earlier.where(F.col("bucket").isin(touched))
-        again = earlier.join(pairs, same_keys(earlier, pairs, [key, "value"]), "left_semi")
-        new = pairs.join(again, same_keys(pairs, again, [key, "value"]), "left_anti")
-        _write(new, f"{store}/pairs_{name}", batch_id)
-        fresh = (
-            _read(spark, f"{store}/pairs_{name}", pairs.schema, [batch_id])
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias(name))
-        )
-        partial = partial.join(fresh, same_keys(partial, fresh, [key]), "left").select(
-            *[partial[c] for c in partial.columns],
-            F.coalesce(fresh[name], F.lit(0)).cast("bigint").alias(name),
-        )
-
-    previous = _current_totals(spark, store, partial.schema, touched)
-    totals = _summed(previous.unionByName(partial), spec)
+    keys = spec.keys
+    sums = _sums(lines, spec, buckets)
+    schema = _totals_schema(sums, spec)
+    sums.write.mode("overwrite").parquet(f"{store}/sums/batch_id={batch_id}")
+    sums = spark.read.schema(sums.schema).parquet(f"{store}/sums/batch_id={batch_id}")
+    touched = [r["bucket"] for r in sums.select("bucket").distinct().collect()]
+
+    added = [sums]
+    few = bool(spec.distincts and done) and lines.limit(FEW_LINES + 1).count() <= FEW_LINES
+    for name, column in spec.distincts.items():
+        pairs = lines.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("value"))
+        kept = T.StructType([*pairs.schema.fields, T.StructField("bucket", T.IntegerType())])
+        if done:
+            earlier = _pair_history(spark, store, name, kept, done, compact_every)
+            new = _first_seen(pairs, earlier.where(F.col("bucket").isin(touched)).drop("bucket"), few)
+        else:
+            new = pairs.repartition(*pairs.columns).distinct()
+        _write(new.withColumn("bucket", _bucket(spec, buckets)), f"{store}/pairs_{name}", batch_id)
+        counted = _read(spark, f"{store}/pairs_{name}", kept, [batch_id]).groupBy(*keys, "bucket")
+        added.append(counted.agg(F.count(F.lit(1)).alias(name)))
+
+    if done:
+        added.append(_current_totals(spark, store, schema, touched))
+    totals = sums
+    if len(added) > 1:
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added)
+        totals = rows.groupBy(*keys, "bucket").agg(*spec.merged(*spec.distincts))
     _write(totals, f"{store}/totals", batch_id)
-    return _read(spark, f"{store}/totals", totals.schema, [batch_id]).drop("batch_id"), touched
+    return _read(spark, f"{store}/totals", schema, [batch_id]).drop("batch_id"), touched
 
 
-def _merge_into_report(
+def merge_into_table(
     spark: SparkSession,
-    batch: DataFrame,
+    lines: DataFrame,
     batch_id: int,
-    dim: DataFrame,
     spec: TotalsSpec,
     store: str,
     table: str,
     shape: Callable[[DataFrame], DataFrame],
-    as_of: AsOf,
-    compact_every: int,
-    buckets: int,
+    dim: DataFrame | None = None,
+    day: str | None = None,
+    compact_every: int = COMPACT_EVERY,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merges a batch into the totals and shows them in ``table``, shaped by ``shape``.
 
-    ``buckets`` must stay the same for all batches of a store.
+    With ``dim``, lines whose key it lacks count for the NULL key. ``day`` is the
+    reporting date of the table, if it has one. ``buckets`` must stay the same
+    for all batches of a store.
     """
     done = merged_batches(spark, store)
     shown = table_properties(spark, table)
-    lines = _keyed_lines(batch, dim, spec, buckets)
+    schema = _totals_schema(_sums(lines, spec, buckets), spec)
     fresh = batch_id not in done
     if fresh:
-        totals, touched = merge_batch(spark, lines, batch_id, spec, store, done, compact_every)
-    expected = {STATE_PROPERTY: store, DATE_PROPERTY: reporting_day(as_of), BATCH_PROPERTY: str(done[-1]) if done else ""}
+        if dim is not None:
+            lines = with_known_keys(lines, dim, *spec.keys)
+        totals, touched = merge_batch(spark, lines, batch_id, spec, store, done, compact_every, buckets)
+    expected = {STATE_PROPERTY: store, BATCH_PROPERTY: str(done[-1]) if done else ""}
+    expected |= {DATE_PROPERTY: day} if day else {}
     current = all(shown.get(name) == value for name, value in expected.items())
     properties = expected | ({BATCH_PROPERTY: str(batch_id)} if fresh else {})
-    if fresh and current:
-        keys = spark.read.schema(lines.schema).parquet(f"{store}/lines/batch_id={batch_id}").select(spec.key)
-        changed = totals.join(keys, same_keys(totals, keys, [spec.key]), "left_semi")
-        upsert_table(shape(changed), table, [spec.key], properties=properties)
+    if fresh and len(touched) == buckets:
+        publish_table(shape(totals), table, properties=properties)
+    elif fresh and current:
+        keys = spark.read.parquet(f"{store}/sums/batch_id={batch_id}").select(*spec.keys)
+        changed = totals.join(keys, same_keys(totals, keys, spec.keys), "left_semi")
+        upsert_table(shape(changed), table, spec.keys, properties=properties)
     elif not current:
-        counts = {n: F.lit(0).cast("bigint") for n in spec.distincts}
-        rest = _current_totals(spark, store, _summed(lines.withColumns(counts), spec).schema)
+        rest = _current_totals(spark, store, schema)
         if fresh:
             rest = rest.where(~F.col("bucket").isin(touched)).unionByName(totals)
         publish_table(shape(rest), table, properties=properties)
@@ -281,7 +297,7 @@ def _merge_into_report(
 def customer_totals_spec() -> TotalsSpec:
     """Per customer key: sales, units, first and last date, distinct orders."""
     return TotalsSpec(
-        key="customer_key",
+        keys=("customer_key",),
         sums={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
         mins={"first_order_date": F.col("order_date")},
         maxs={"last_order_date": F.col("order_date")},
@@ -296,7 +312,7 @@ def _line_price() -> Column:
 def product_totals_spec() -> TotalsSpec:
     """Per product key: sales, units, line-price sum and count, dates, distinct orders and buyers."""
     return TotalsSpec(
-        key="product_key",
+        keys=("product_key",),
         sums={
             "total_sales": F.col("sales_amount"),
             "total_quantity": F.col("quantity"),
@@ -309,6 +325,17 @@ def product_totals_spec() -> TotalsSpec:
     )
 
 
+def customer_rows(customers: DataFrame, as_of: AsOf) -> Callable[[DataFrame], DataFrame]:
+    """Turns customer totals into rows of the customer report."""
+    return lambda totals: customer_report_rows(totals, customers, as_of)
+
+
+def product_rows(products: DataFrame, as_of: AsOf) -> Callable[[DataFrame], DataFrame]:
+    """Turns product totals into rows of the product report."""
+    price = F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
+    return lambda totals: product_report_rows(totals.withColumn("avg_line_price", price), products, as_of)
+
+
 def merge_into_customer_report(
     spark: SparkSession,
     batch: DataFrame,
@@ -320,9 +347,9 @@ def merge_into_customer_report(
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_customers``; returns the report."""
-    return _merge_into_report(
-        spark, batch, batch_id, customers, customer_totals_spec(), store, CUSTOMER_REPORT_TABLE,
-        lambda totals: customer_report_rows(totals, customers, as_of), as_of, compact_every, buckets,
+    return merge_into_table(
+        spark, dated(batch), batch_id, customer_totals_spec(), store, CUSTOMER_REPORT_TABLE,
+        customer_rows(customers, as_of), customers, reporting_day(as_of), compact_every, buckets,
     )
 
 
@@ -337,12 +364,7 @@ def merge_into_product_report(
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge a batch of order lines into ``report_products``; returns the report."""
-
-    def shape(totals: DataFrame) -> DataFrame:
-        price = F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
-        return product_report_rows(totals.withColumn("avg_line_price", price), products, as_of)
-
-    return _merge_into_report(
-        spark, batch, batch_id, products, product_totals_spec(), store, PRODUCT_REPORT_TABLE,
-        shape, as_of, compact_every, buckets,
+    return merge_into_table(
+        spark, dated(batch), batch_id, product_totals_spec(), store, PRODUCT_REPORT_TABLE,
+        product_rows(products, as_of), products, reporting_day(as_of), compact_every, buckets,
     )

@@ -1,39 +1,32 @@
 """Keeping analyses current as order lines stream in.
 
 Each job reads ``fact_sales`` with Structured Streaming in arrival order and
-keeps its aggregates in Spark's state store. Nothing is dropped as late: a line
-updates its own period or entity whenever it arrives, so no watermark is set
-and the state keeps every group (use the RocksDB state store provider for large
-state). Distinct counts stay exact by deduplicating (group, value) pairs in
-state before counting them; sums, minima and maxima come from a plain
-streaming aggregation of every line. Both run in one query: the line branch
-and the deduplicated branches are unioned and aggregated together.
-
-Each micro-batch emits only the groups it changed (update mode) and
-``foreachBatch`` upserts them into the output table by key. Progress lives in a
-checkpoint under the shared state folder, so a stopped job resumes from the
-last committed batch without losing or double counting lines; a replayed batch
-re-applies the same rows. The first batch of a new checkpoint replaces the
-table instead of merging into it.
+merges every micro-batch into the totals that :mod:`starlens.streaming.incremental`
+keeps for its table. Nothing is dropped as late: a line updates its own period or
+entity whenever it arrives. Totals and the values behind exact distinct counts
+lie in Parquet files beside the stream's checkpoint, which are read and written in
+bulk; a state store would look up every line's values one by one.
+
+A stopped job resumes from the last committed batch without losing or double
+counting lines: a batch that is replayed after it was merged changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import month_start
 from starlens.operators.publish import read_published, table_properties
+from starlens.plans.common import dated
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
     DATE_PROPERTY,
     PRODUCT_REPORT_TABLE,
-    customer_report_rows,
-    product_report_rows,
     redate_reports,
     reporting_day,
 )
@@ -45,7 +38,16 @@ from starlens.sources.star import (
     read_table,
     table_path,
 )
-from starlens.streaming.tables import STATE_PROPERTY, table_state, upsert_table
+from starlens.streaming.incremental import (
+    BUCKETS,
+    TotalsSpec,
+    customer_rows,
+    customer_totals_spec,
+    merge_into_table,
+    product_rows,
+    product_totals_spec,
+)
+from starlens.streaming.tables import STATE_PROPERTY, table_state
 
 AsOf = str | dt.date | None
 
@@ -71,100 +73,30 @@ def fact_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(location)
 
 
-def _with_distinct_counts(
-    lines: DataFrame,
-    keys: Sequence[str],
-    sums: dict[str, Column],
-    mins: dict[str, Column],
-    maxs: dict[str, Column],
-    distincts: dict[str, str],
-) -> DataFrame:
-    """Streaming aggregate per ``keys``: sums/mins/maxs over all lines plus
-    exact distinct counts of the ``distincts`` columns.
-
-    Builds one branch carrying the line values and one deduplicated branch per
-    distinct column, unions them, and aggregates once.
-    """
-    value_cols = list(sums) + list(mins) + list(maxs)
-    count_cols = list(distincts)
-
-    def typed_nulls(exclude: str | None = None) -> list[Column]:
-        return [F.lit(None).cast("bigint").alias(c) for c in count_cols if c != exclude]
-
-    line_exprs = {**sums, **mins, **maxs}
-    branch = lines.select(
-        *keys,
-        *[line_exprs[c].alias(c) for c in value_cols],
-        *typed_nulls(),
-    )
-    branches = [branch]
-    types = {f.name: f.dataType for f in branch.schema.fields}
-    for out_name, col in distincts.items():
-        d = (
-            lines.where(F.col(col).isNotNull())
-            .select(*keys, F.col(col).alias("_v"))
-            .dropDuplicates([*keys, "_v"])
-        )
-        branches.append(
-            d.select(
-                *keys,
-                *[F.lit(None).cast(types[c]).alias(c) for c in value_cols],
-                *[
-                    (F.lit(1).cast("bigint") if c == out_name else F.lit(None).cast("bigint")).alias(c)
-                    for c in count_cols
-                ],
-            )
-        )
-    union = branches[0]
-    for b in branches[1:]:
-        union = union.unionByName(b)
-    aggs = (
-        [F.sum(c).alias(c) for c in sums]
-        + [F.min(c).alias(c) for c in mins]
-        + [F.max(c).alias(c) for c in maxs]
-        + [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in count_cols]
-    )
-    if keys:
-        return union.groupBy(*keys).agg(*aggs)
-    return union.groupBy().agg(*aggs)
-
-
 def run_to_table(
-    aggregated: DataFrame,
+    lines: DataFrame,
+    spec: TotalsSpec,
     table: str,
-    keys: Sequence[str],
-    checkpoint: str,
+    state: str,
     shape: Callable[[DataFrame], DataFrame],
+    dim: DataFrame | None = None,
+    day: str | None = None,
+    buckets: int = BUCKETS,
     available_now: bool = True,
-    properties: dict[str, str] | None = None,
 ):
-    """Start the stream, upserting the shaped changed rows into ``table`` by ``keys``.
+    """Start the stream of ``lines``, keeping their totals in ``table``.
 
     With ``available_now`` the query processes what is there and stops (a
     scheduled incremental run); otherwise it keeps running and the caller owns
     the returned query.
     """
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        # The micro-batch is evaluated once, into a folder named by its batch
-        # id under the job's state; the upsert then reads that copy. A replay
-        # of the batch overwrites the same folder, and a lost executor cannot
-        # make the stateful aggregation run again inside the upsert.
-        staged = f"{checkpoint}/changes/batch_id={batch_id}"
-        spark = changed.sparkSession
-        shaped = shape(changed)
-        shaped.write.mode("overwrite").parquet(staged)
-        rows = spark.read.schema(shaped.schema).parquet(staged)
-        upsert_table(
-            rows, table, keys, replace=(batch_id == 0),
-            properties={STATE_PROPERTY: checkpoint, **(properties or {})},
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_table(
+            batch.sparkSession, batch, batch_id, spec, state, table, shape, dim, day, buckets=buckets
         )
 
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
+    writer = lines.writeStream.option("checkpointLocation", state).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -173,25 +105,20 @@ def run_to_table(
     return query
 
 
-def _dated(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("order_date").isNotNull())
-
-
 def streaming_sales_by_month(
     spark: SparkSession, path: str, table: str = "live_sales_by_month", max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """Monthly revenue, exact distinct buyers and units, kept current in ``table``."""
-    lines = _dated(fact_stream(spark, path, max_files_per_trigger)).withColumn(
+    lines = dated(fact_stream(spark, path, max_files_per_trigger)).withColumn(
         "order_date", month_start(F.col("order_date"))
     )
-    agg = _with_distinct_counts(
-        lines, ["order_date"],
+    spec = TotalsSpec(
+        keys=("order_date",),
         sums={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
-        mins={}, maxs={},
         distincts={"total_customers": "customer_key"},
     )
     run_to_table(
-        agg, table, ["order_date"], table_state(spark, "streaming_sales_by_month", path, table),
+        lines, spec, table, table_state(spark, "streaming_sales_by_month", path, table),
         lambda df: df.select("order_date", "total_sales", "total_customers", "total_quantity"),
     )
     return read_published(spark, table)
@@ -201,23 +128,23 @@ def streaming_kpi_totals(
     spark: SparkSession, path: str, table: str = "live_kpi_totals", max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """Line count, revenue, units, distinct orders and buyers, kept current in ``table``."""
-    lines = fact_stream(spark, path, max_files_per_trigger).withColumn("_one", F.lit(1).cast("bigint"))
-    agg = _with_distinct_counts(
-        lines, [],
+    spec = TotalsSpec(
+        keys=(),
         sums={
-            "lines": F.col("_one"),
+            "lines": F.lit(1).cast("bigint"),
             "total_sales": F.col("sales_amount"),
             "total_quantity": F.col("quantity"),
         },
-        mins={}, maxs={},
         distincts={"total_orders": "order_number", "ordering_customers": "customer_key"},
     )
     run_to_table(
-        agg, table, [], table_state(spark, "streaming_kpi_totals", path, table),
+        fact_stream(spark, path, max_files_per_trigger), spec, table,
+        table_state(spark, "streaming_kpi_totals", path, table),
         lambda df: df.select(
             F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
             "total_sales", "total_quantity", "total_orders", "ordering_customers",
         ),
+        buckets=1,
     )
     return read_published(spark, table)
 
@@ -226,31 +153,22 @@ def streaming_daily_product_sales(
     spark: SparkSession, path: str, table: str = "live_daily_product_sales", max_files_per_trigger: int | None = MAX_FILES
 ) -> DataFrame:
     """Per (day, product key): line count, units and revenue, kept current in ``table``."""
-    lines = _dated(fact_stream(spark, path, max_files_per_trigger))
-    agg = lines.groupBy("order_date", "product_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("sales_amount").alias("total_sales"),
+    spec = TotalsSpec(
+        keys=("order_date", "product_key"),
+        sums={
+            "lines": F.lit(1).cast("bigint"),
+            "total_quantity": F.col("quantity"),
+            "total_sales": F.col("sales_amount"),
+        },
     )
     run_to_table(
-        agg, table, ["order_date", "product_key"],
+        dated(fact_stream(spark, path, max_files_per_trigger)), spec, table,
         table_state(spark, "streaming_daily_product_sales", path, table),
-        lambda df: df,
+        lambda df: df.select("order_date", "product_key", "lines", "total_quantity", "total_sales"),
     )
     return read_published(spark, table)
 
 
-def _keyed_lines(lines: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Stream lines with ``key`` replaced by the dimension's key (NULL when unknown).
-
-    A stream-static join with the dimension's key column, which Spark
-    broadcasts if its size allows.
-    """
-    keys = dim.select(F.col(key).alias("_dk"))
-    joined = lines.join(keys, lines[key] == keys["_dk"], "left")
-    return joined.drop(key).withColumnRenamed("_dk", key)
-
-
 def _report_state(
     spark: SparkSession, job: str, path: str, table: str, customers: DataFrame | None, as_of: AsOf
 ) -> str:
@@ -271,19 +189,10 @@ def streaming_customer_report(
 ) -> DataFrame:
     """The customer report, kept current in ``report_customers`` as lines stream in."""
     customers = read_table(spark, path, DIM_CUSTOMERS)
-    lines = _keyed_lines(_dated(fact_stream(spark, path, max_files_per_trigger)), customers, "customer_key")
-    agg = _with_distinct_counts(
-        lines, ["customer_key"],
-        sums={"total_sales": F.col("sales_amount"), "total_quantity": F.col("quantity")},
-        mins={"first_order_date": F.col("order_date")},
-        maxs={"last_order_date": F.col("order_date")},
-        distincts={"total_orders": "order_number"},
-    )
     run_to_table(
-        agg, CUSTOMER_REPORT_TABLE, ["customer_key"],
+        dated(fact_stream(spark, path, max_files_per_trigger)), customer_totals_spec(), CUSTOMER_REPORT_TABLE,
         _report_state(spark, "streaming_customer_report", path, CUSTOMER_REPORT_TABLE, customers, as_of),
-        lambda df: customer_report_rows(df, customers, as_of),
-        properties={DATE_PROPERTY: reporting_day(as_of)},
+        customer_rows(customers, as_of), customers, reporting_day(as_of),
     )
     return read_published(spark, CUSTOMER_REPORT_TABLE)
 
@@ -293,33 +202,9 @@ def streaming_product_report(
 ) -> DataFrame:
     """The product report, kept current in ``report_products`` as lines stream in."""
     products = read_table(spark, path, DIM_PRODUCTS)
-    lines = _keyed_lines(_dated(fact_stream(spark, path, max_files_per_trigger)), products, "product_key")
-    line_price = F.col("sales_amount").cast("double") / F.nullif(
-        F.col("quantity"), F.lit(0)
-    ).cast("double")
-    agg = _with_distinct_counts(
-        lines, ["product_key"],
-        sums={
-            "total_sales": F.col("sales_amount"),
-            "total_quantity": F.col("quantity"),
-            "_price_sum": line_price,
-            "_price_n": F.when(line_price.isNotNull(), F.lit(1).cast("bigint")),
-        },
-        mins={"first_sale_date": F.col("order_date")},
-        maxs={"last_sale_date": F.col("order_date")},
-        distincts={"total_orders": "order_number", "total_customers": "customer_key"},
-    )
-
-    def shape(df: DataFrame) -> DataFrame:
-        totals = df.withColumn(
-            "avg_line_price", F.col("_price_sum") / F.nullif(F.col("_price_n"), F.lit(0))
-        )
-        return product_report_rows(totals, products, as_of)
-
     run_to_table(
-        agg, PRODUCT_REPORT_TABLE, ["product_key"],
+        dated(fact_stream(spark, path, max_files_per_trigger)), product_totals_spec(), PRODUCT_REPORT_TABLE,
         _report_state(spark, "streaming_product_report", path, PRODUCT_REPORT_TABLE, None, as_of),
-        shape,
-        properties={DATE_PROPERTY: reporting_day(as_of)},
+        product_rows(products, as_of), products, reporting_day(as_of),
     )
     return read_published(spark, PRODUCT_REPORT_TABLE)

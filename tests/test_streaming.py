@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, duckdb_rows, spark_rows
-from starlens.operators.publish import NotPublished, publish_table, read_published
+from starlens.operators.publish import NotPublished, publish_table, read_published, table_properties
 from starlens.plans.reference_sql import reference_sql
 from starlens.plans.reports import build_customer_report, build_product_report
 from starlens.sources import load_star, star_from_frames
@@ -25,6 +25,7 @@ from starlens.streaming.incremental import (
     merge_into_customer_report,
     merge_into_product_report,
 )
+from starlens.streaming.tables import STATE_PROPERTY
 
 PARTS = 4
 
@@ -195,3 +196,14 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, split_star):
     whole = load_star(spark, src)
     both = star_from_frames(parts[0].unionByName(few), customers, whole.products)
     assert_same_rows(spark_rows(later), spark_rows(build_customer_report(both, "2026-01-01")))
+
+
+def in_state_store(spark, table):
+    """Files that Spark's state store holds for the stream that keeps ``table``."""
+    return glob.glob(f"{table_properties(spark, table)[STATE_PROPERTY].removeprefix('file:')}/state/**", recursive=True)
+
+
+def test_the_product_report_stream_looks_up_no_line_in_a_state_store(spark, split_star):
+    src, _, _ = split_star
+    jobs.streaming_product_report(spark, src)
+    assert not in_state_store(spark, "report_products")
