@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.functions.rules import first_match
+from starlens.operators.keys import with_known_keys
 from starlens.operators.publish import read_published, switch_table, write_version
 from starlens.plans.common import Source, star_of
 from starlens.sources.star import FACT_SCHEMA, Star
@@ -24,8 +25,7 @@ def with_outcome(star: Star) -> DataFrame:
     """
     lines = star.fact
     for key, dim in (("customer_key", star.customers), ("product_key", star.products)):
-        known = dim.select(F.col(key), F.lit(True).alias(f"_{key}"))
-        lines = lines.join(known, key, "left")
+        lines = with_known_keys(lines.withColumn(f"_{key}", F.col(key)), dim, f"_{key}", key)
     undated, unknown_customer, unknown_product, clean = OUTCOMES
     outcome = first_match(
         [

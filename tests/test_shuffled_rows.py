@@ -1,6 +1,7 @@
 """Large tables are dealt out in narrow rows, or not at all."""
 
 from compare import data_dir
+from starlens.operators.keys import with_known_keys
 from starlens.plans.reports import product_totals
 from starlens.sources import load_star
 
@@ -14,3 +15,13 @@ def test_distinct_counts_of_reports_deal_out_pairs_alone(spark):
     dealt = [x for x in plan(totals).splitlines() if "REPARTITION_BY_COL" in x]
     assert len(dealt) == 2
     assert all("hashpartitioning(product_key" in x and "_v" in x for x in dealt)
+
+
+def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark):
+    star = load_star(spark, str(data_dir() / "odd"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        assert "SortMergeJoin" not in plan(with_known_keys(star.fact, star.customers, "customer_key"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
