@@ -30,15 +30,18 @@ def order_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per number of lines, with their revenue and share of all orders.
 
     An order is an order number; lines without one belong to no order and are
-    left out. Lines are counted as stored, repeats included. Lines are first
-    counted per order (partially per task, so a very large order costs one row
-    per task before the shuffle), then orders per line count. The second result
+    left out. Lines are counted as stored, repeats included. Lines are dealt by order
+    before they are counted: an order has few lines, so counting per task first
+    would hold nearly every order of a task in memory. Then orders are counted per
+    line count. The second result
     has one row per distinct order size, so the share of all orders is a window
     over a handful of rows.
     """
     fact = star_of(spark, source).fact
     per_order = (
         fact.where(F.col("order_number").isNotNull())
+        .select("order_number", "sales_amount")
+        .repartition("order_number")
         .groupBy("order_number")
         .agg(
             F.count(F.lit(1)).alias("lines_per_order"),

@@ -2,6 +2,7 @@
 
 from compare import data_dir
 from starlens.operators.keys import with_known_keys
+from starlens.plans.behaviour import order_size_distribution
 from starlens.plans.reports import product_totals
 from starlens.sources import load_star
 
@@ -25,3 +26,8 @@ def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark):
         assert "SortMergeJoin" not in plan(with_known_keys(star.fact, star.customers, "customer_key"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_orders_are_dealt_out_before_their_lines_are_counted(spark):
+    sizes = order_size_distribution(spark, str(data_dir() / "odd"))
+    assert "REPARTITION_BY_COL" in plan(sizes)
