@@ -20,7 +20,7 @@ from starlens.plans.reference_sql import reference_sql
 from starlens.plans.reports import build_customer_report, build_product_report
 from starlens.sources import load_star, star_from_frames
 from starlens.sources.star import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, read_table
-from starlens.streaming import jobs
+from starlens.streaming import incremental, jobs
 from starlens.streaming.incremental import (
     merge_into_customer_report,
     merge_into_product_report,
@@ -207,3 +207,15 @@ def test_the_product_report_stream_looks_up_no_line_in_a_state_store(spark, spli
     src, _, _ = split_star
     jobs.streaming_product_report(spark, src)
     assert not in_state_store(spark, "report_products")
+
+
+@pytest.mark.parametrize("few_lines", [0, 1_000_000])
+def test_batches_count_values_alike_whether_few_or_many(spark, split_star, monkeypatch, few_lines):
+    monkeypatch.setattr(incremental, "FEW_LINES", few_lines)
+    src, _, parts = split_star
+    products = read_table(spark, src, DIM_PRODUCTS)
+    store = tempfile.mkdtemp(prefix="run-merge-")
+    for i, batch in enumerate(parts[:2]):
+        report = merge_into_product_report(spark, batch, i, products, store, as_of="2025-07-01")
+    both = star_from_frames(parts[0].unionByName(parts[1]), load_star(spark, src).customers, products)
+    assert_same_rows(spark_rows(report), spark_rows(build_product_report(both, "2025-07-01")))
