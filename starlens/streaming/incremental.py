@@ -30,7 +30,7 @@ another date is asked for) it is made anew from the totals, without order lines.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -40,6 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starlens.operators.keys import with_known_keys
+from starlens.operators.measures import dealt
 from starlens.operators.publish import publish_table, read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -188,6 +189,10 @@ def _totals_schema(sums: DataFrame, spec: TotalsSpec) -> T.StructType:
     return T.StructType([*sums.schema.fields, *[T.StructField(n, T.LongType()) for n in spec.distincts]])
 
 
+def _spread(pairs: DataFrame, columns: Sequence[str], few: bool) -> DataFrame:
+    return pairs.repartition(*columns) if few else dealt(pairs, *columns)
+
+
 def _first_seen(pairs: DataFrame, earlier: DataFrame, few: bool) -> DataFrame:
     """The distinct rows of ``pairs`` that are not in ``earlier``.
 
@@ -198,7 +203,7 @@ def _first_seen(pairs: DataFrame, earlier: DataFrame, few: bool) -> DataFrame:
     if few:
         earlier = earlier.join(F.broadcast(pairs), same_keys(earlier, pairs, columns), "left_semi")
     both = pairs.withColumn("_seen", F.lit(False)).unionByName(earlier.withColumn("_seen", F.lit(True)))
-    return both.repartition(*columns).groupBy(*columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+    return _spread(both, columns, few).groupBy(*columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
 def merge_batch(
@@ -224,7 +229,7 @@ def merge_batch(
     touched = [r["bucket"] for r in sums.select("bucket").distinct().collect()]
 
     added = [sums]
-    few = bool(spec.distincts and done) and lines.limit(FEW_LINES + 1).count() <= FEW_LINES
+    few = bool(spec.distincts) and lines.limit(FEW_LINES + 1).count() <= FEW_LINES
     for name, column in spec.distincts.items():
         pairs = lines.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("value"))
         kept = T.StructType([*pairs.schema.fields, T.StructField("bucket", T.IntegerType())])
@@ -232,7 +237,7 @@ def merge_batch(
             earlier = _pair_history(spark, store, name, kept, done, compact_every)
             new = _first_seen(pairs, earlier.where(F.col("bucket").isin(touched)).drop("bucket"), few)
         else:
-            new = pairs.repartition(*pairs.columns).distinct()
+            new = _spread(pairs, pairs.columns, few).distinct()
         _write(new.withColumn("bucket", _bucket(spec, buckets)), f"{store}/pairs_{name}", batch_id)
         counted = _read(spark, f"{store}/pairs_{name}", kept, [batch_id]).groupBy(*keys, "bucket")
         added.append(counted.agg(F.count(F.lit(1)).alias(name)))

@@ -1,25 +1,41 @@
 """Large tables are dealt out in narrow rows, or not at all."""
 
-from compare import data_dir
+import datetime as dt
+
+import pytest
+
 from starlens.operators.keys import with_known_keys
 from starlens.plans.behaviour import order_size_distribution
 from starlens.plans.reports import product_totals
-from starlens.sources import load_star
+from starlens.sources import star_from_frames
+from starlens.sources.star import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
+
+
+@pytest.fixture
+def star(spark):
+    day = dt.date(2024, 5, 1)
+    lines = [("SO1", 1, 1, day, 10, 1, 10), ("SO1", 2, 1, day, 20, 2, 10), ("SO2", 1, 9, day, 10, 1, 10)]
+    customers = [(1, 1, "C1", "Ann", "Lee", "France", "Female", dt.date(1980, 1, 1))]
+    products = [(k, k, f"Bell {k}", "Parts", "Bells", 5) for k in (1, 2)]
+    return star_from_frames(
+        spark.createDataFrame(lines, FACT_SCHEMA),
+        spark.createDataFrame(customers, CUSTOMER_SCHEMA),
+        spark.createDataFrame(products, PRODUCT_SCHEMA),
+    )
 
 
 def plan(df):
     return df._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
 
 
-def test_distinct_counts_of_reports_deal_out_pairs_alone(spark):
-    totals = product_totals(load_star(spark, str(data_dir() / "odd")).fact)
-    dealt = [x for x in plan(totals).splitlines() if "REPARTITION_BY_COL" in x]
+def test_distinct_counts_of_reports_deal_out_pairs_alone(star):
+    totals = product_totals(star.fact)
+    dealt = [x for x in plan(totals).splitlines() if "REPARTITION_BY_NUM" in x]
     assert len(dealt) == 2
     assert all("hashpartitioning(product_key" in x and "_v" in x for x in dealt)
 
 
-def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark):
-    star = load_star(spark, str(data_dir() / "odd"))
+def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark, star):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
     try:
@@ -28,6 +44,6 @@ def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-def test_orders_are_dealt_out_before_their_lines_are_counted(spark):
-    sizes = order_size_distribution(spark, str(data_dir() / "odd"))
-    assert "REPARTITION_BY_COL" in plan(sizes)
+def test_orders_are_dealt_out_before_their_lines_are_counted(spark, star):
+    sizes = order_size_distribution(spark, star)
+    assert "REPARTITION_BY_NUM" in plan(sizes)
