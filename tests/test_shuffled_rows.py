@@ -6,6 +6,7 @@ import pytest
 
 from starlens.operators.keys import with_known_keys
 from starlens.plans.behaviour import order_size_distribution
+from starlens.plans.cube import build_sales_cube
 from starlens.plans.reports import product_totals
 from starlens.sources import star_from_frames
 from starlens.sources.star import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
@@ -47,3 +48,7 @@ def test_lines_stay_where_they_are_if_few_keys_are_unknown(spark, star):
 def test_orders_are_dealt_out_before_their_lines_are_counted(spark, star):
     sizes = order_size_distribution(spark, star)
     assert "REPARTITION_BY_NUM" in plan(sizes)
+
+
+def test_values_of_the_cube_are_dealt_to_a_stated_number_of_tasks(spark, star):
+    assert plan(build_sales_cube(spark, star)).count("REPARTITION_BY_NUM") == 2
