@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.calendar import as_of_date, calendar_months, month_start, order_year
-from starlens.operators.measures import dealt, measure_by_dimension, total
+from starlens.operators.measures import dealt, measure_by_dimension, tasks_for, total
 from starlens.operators.ranking import quantile_bands
 from starlens.plans.common import Source, dated, star_of
 from starlens.plans.reports import AsOf
@@ -40,7 +40,7 @@ def order_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     fact = star_of(spark, source).fact
     lines = fact.where(F.col("order_number").isNotNull()).select("order_number", "sales_amount")
     per_order = (
-        dealt(lines, "order_number")
+        dealt(lines, "order_number", tasks=tasks_for(fact))
         .groupBy("order_number")
         .agg(
             F.count(F.lit(1)).alias("lines_per_order"),

@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 
+from starlens.operators import measures
 from starlens.operators.keys import with_known_keys
 from starlens.plans.behaviour import order_size_distribution
 from starlens.plans.cube import build_sales_cube
+from starlens.plans.ranking import least_active_customers
 from starlens.plans.reports import product_totals
 from starlens.sources import star_from_frames
 from starlens.sources.star import CUSTOMER_SCHEMA, FACT_SCHEMA, PRODUCT_SCHEMA
@@ -52,3 +54,11 @@ def test_orders_are_dealt_out_before_their_lines_are_counted(spark, star):
 
 def test_values_of_the_cube_are_dealt_to_a_stated_number_of_tasks(spark, star):
     assert plan(build_sales_cube(spark, star)).count("REPARTITION_BY_NUM") == 2
+
+
+def test_more_lines_are_dealt_to_more_tasks(spark, star, monkeypatch):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan(least_active_customers(spark, star))
+    monkeypatch.setattr(measures, "LINES_PER_TASK", 0.1)
+    for build in (least_active_customers, order_size_distribution):
+        assert ", 30), REPARTITION_BY_NUM" in plan(build(spark, star))
