@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starlens.operators.keys import with_known_keys
-from starlens.operators.measures import dealt
+from starlens.operators.measures import dealt, tasks_for
 from starlens.operators.publish import publish_table, read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -189,21 +189,22 @@ def _totals_schema(sums: DataFrame, spec: TotalsSpec) -> T.StructType:
     return T.StructType([*sums.schema.fields, *[T.StructField(n, T.LongType()) for n in spec.distincts]])
 
 
-def _spread(pairs: DataFrame, columns: Sequence[str], few: bool) -> DataFrame:
-    return pairs.repartition(*columns) if few else dealt(pairs, *columns)
+def _spread(pairs: DataFrame, columns: Sequence[str], tasks: int | None) -> DataFrame:
+    return dealt(pairs, *columns, tasks=tasks) if tasks else pairs.repartition(*columns)
 
 
-def _first_seen(pairs: DataFrame, earlier: DataFrame, few: bool) -> DataFrame:
+def _first_seen(pairs: DataFrame, earlier: DataFrame, tasks: int | None) -> DataFrame:
     """The distinct rows of ``pairs`` that are not in ``earlier``.
 
-    ``few`` pairs are sent to where the earlier ones lie. Otherwise both are
-    dealt by key and value, so that a busy key spreads over all tasks.
+    Without a number of ``tasks``, the pairs are few and are sent to where the
+    earlier ones lie. Otherwise both are dealt by key and value, so that a busy
+    key spreads over all tasks.
     """
     columns = pairs.columns
-    if few:
+    if not tasks:
         earlier = earlier.join(F.broadcast(pairs), same_keys(earlier, pairs, columns), "left_semi")
     both = pairs.withColumn("_seen", F.lit(False)).unionByName(earlier.withColumn("_seen", F.lit(True)))
-    return _spread(both, columns, few).groupBy(*columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+    return _spread(both, columns, tasks).groupBy(*columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
 def merge_batch(
@@ -230,14 +231,17 @@ def merge_batch(
 
     added = [sums]
     few = bool(spec.distincts) and lines.limit(FEW_LINES + 1).count() <= FEW_LINES
+    tasks = tasks_for(lines) if spec.distincts and not few else None
     for name, column in spec.distincts.items():
         pairs = lines.where(F.col(column).isNotNull()).select(*keys, F.col(column).alias("value"))
         kept = T.StructType([*pairs.schema.fields, T.StructField("bucket", T.IntegerType())])
         if done:
             earlier = _pair_history(spark, store, name, kept, done, compact_every)
-            new = _first_seen(pairs, earlier.where(F.col("bucket").isin(touched)).drop("bucket"), few)
+            earlier = earlier.where(F.col("bucket").isin(touched)).drop("bucket")
+            # A file of pairs holds their number, so counting them reads nothing else.
+            new = _first_seen(pairs, earlier, tasks and tasks + tasks_for(earlier))
         else:
-            new = _spread(pairs, pairs.columns, few).distinct()
+            new = _spread(pairs, pairs.columns, tasks).distinct()
         _write(new.withColumn("bucket", _bucket(spec, buckets)), f"{store}/pairs_{name}", batch_id)
         counted = _read(spark, f"{store}/pairs_{name}", kept, [batch_id]).groupBy(*keys, "bucket")
         added.append(counted.agg(F.count(F.lit(1)).alias(name)))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, data_dir, duckdb_rows, spark_rows
+from starlens.operators import measures
 from starlens.operators.publish import NotPublished, publish_table, read_published, table_properties
 from starlens.plans.reference_sql import reference_sql
 from starlens.plans.reports import build_customer_report, build_product_report
@@ -219,3 +220,19 @@ def test_batches_count_values_alike_whether_few_or_many(spark, split_star, monke
         report = merge_into_product_report(spark, batch, i, products, store, as_of="2025-07-01")
     both = star_from_frames(parts[0].unionByName(parts[1]), load_star(spark, src).customers, products)
     assert_same_rows(spark_rows(report), spark_rows(build_product_report(both, "2025-07-01")))
+
+
+@pytest.mark.parametrize(
+    "job, table, kept",
+    [
+        ("streaming_kpi_totals", "live_kpi_totals", "pairs_total_orders"),
+    ],
+)
+def test_larger_batches_are_dealt_to_more_tasks(spark, monkeypatch, job, table, kept):
+    path = str(data_dir() / "odd")
+    monkeypatch.setattr(measures, "LINES_PER_TASK", read_table(spark, path, FACT_SALES).count() / 30)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    getattr(jobs, job)(spark, path)
+    store = table_properties(spark, table)[STATE_PROPERTY]
+    # Each task with rows writes a file.
+    assert len(glob.glob(f"{store}/{kept}/batch_id=0/*.parquet")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
