@@ -72,13 +72,18 @@ BATCH_PROPERTY = "starlens.last_batch"
 
 @dataclass(frozen=True)
 class TotalsSpec:
-    """What to keep per ``keys``: sums, minima, maxima and exact distinct counts."""
+    """What to keep per ``keys``: sums, minima, maxima and exact distinct counts.
+
+    With ``many_keys``, few lines share their keys: lines are then dealt out before
+    they are added up, as adding up first would hold nearly every line in memory.
+    """
 
     keys: tuple[str, ...]
     sums: dict[str, Column] = field(default_factory=dict)
     mins: dict[str, Column] = field(default_factory=dict)
     maxs: dict[str, Column] = field(default_factory=dict)
     distincts: dict[str, str] = field(default_factory=dict)
+    many_keys: bool = False
 
     def merged(self, *counts: str) -> list[Column]:
         """Aggregates that merge partial totals, and the distinct ``counts`` among them."""
@@ -223,9 +228,9 @@ def merge_batch(
     marks the batch as merged.
     """
     keys = spec.keys
-    sums = _sums(lines, spec, buckets)
+    sums = _sums(dealt(lines, *keys, tasks=tasks_for(lines)) if spec.many_keys else lines, spec, buckets)
     schema = _totals_schema(sums, spec)
-    sums.write.mode("overwrite").parquet(f"{store}/sums/batch_id={batch_id}")
+    _write(sums, f"{store}/sums", batch_id)
     sums = spark.read.schema(sums.schema).parquet(f"{store}/sums/batch_id={batch_id}")
     touched = [r["bucket"] for r in sums.select("bucket").distinct().collect()]
 
@@ -248,11 +253,15 @@ def merge_batch(
 
     if done:
         added.append(_current_totals(spark, store, schema, touched))
-    totals = sums
     if len(added) > 1:
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), added)
+        if spec.many_keys:
+            rows = dealt(rows, *keys, tasks=tasks_for(rows))
         totals = rows.groupBy(*keys, "bucket").agg(*spec.merged(*spec.distincts))
-    _write(totals, f"{store}/totals", batch_id)
+        _write(totals, f"{store}/totals", batch_id)
+    else:
+        # The sums are sorted already.
+        sums.write.mode("overwrite").parquet(f"{store}/totals/batch_id={batch_id}")
     return _read(spark, f"{store}/totals", schema, [batch_id]).drop("batch_id"), touched
 
 

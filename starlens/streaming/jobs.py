@@ -160,6 +160,7 @@ def streaming_daily_product_sales(
             "total_quantity": F.col("quantity"),
             "total_sales": F.col("sales_amount"),
         },
+        many_keys=True,
     )
     run_to_table(
         dated(fact_stream(spark, path, max_files_per_trigger)), spec, table,

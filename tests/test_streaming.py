@@ -225,6 +225,7 @@ def test_batches_count_values_alike_whether_few_or_many(spark, split_star, monke
 @pytest.mark.parametrize(
     "job, table, kept",
     [
+        ("streaming_daily_product_sales", "live_daily_product_sales", "sums"),
         ("streaming_kpi_totals", "live_kpi_totals", "pairs_total_orders"),
     ],
 )
