@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starlens.operators.measures import dealt, tasks_for
 from starlens.plans.common import Source, star_of
 from starlens.storage import checkpointed
 
@@ -55,13 +56,14 @@ def products_bought_together(
     products = star.products.where("product_name IS NOT NULL").select("product_key", "product_name")
     names = products.groupBy("product_name").agg(F.min("product_key").alias("name"))
     keys = products.join(names, "product_name").select("product_key", "name")
-    baskets = checkpointed(
+    named = (
         star.fact.where("order_number IS NOT NULL")
         .select("order_number", "product_key")
         .join(keys, "product_key")
         .select("order_number", "name")
-        .distinct()
     )
+    # An order holds few repeats, so dropping them before lines are dealt out would only take memory.
+    baskets = checkpointed(dealt(named, "order_number", "name", tasks=tasks_for(star.fact)).distinct())
     orders = baskets.groupBy("name").agg(F.count(F.lit(1)).alias("orders"))
     all_orders = baskets.agg(F.count_distinct("order_number")).scalar()
     counted = _pairs(baskets, slice_size)

@@ -6,6 +6,7 @@ import pytest
 
 from starlens.operators import measures
 from starlens.operators.keys import with_known_keys
+from starlens.plans import baskets
 from starlens.plans.behaviour import order_size_distribution
 from starlens.plans.cube import build_sales_cube
 from starlens.plans.ranking import least_active_customers
@@ -62,3 +63,10 @@ def test_more_lines_are_dealt_to_more_tasks(spark, star, monkeypatch):
     monkeypatch.setattr(measures, "LINES_PER_TASK", 0.1)
     for build in (least_active_customers, order_size_distribution):
         assert ", 30), REPARTITION_BY_NUM" in plan(build(spark, star))
+
+
+def test_baskets_are_dealt_out_before_their_repeats_are_dropped(spark, star, monkeypatch):
+    plans = []
+    monkeypatch.setattr(baskets, "checkpointed", lambda df: plans.append(plan(df)) or df)
+    baskets.products_bought_together(spark, star)
+    assert "REPARTITION_BY_NUM" in plans[0]
