@@ -335,6 +335,16 @@ def dealt(df: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     return df.repartition(tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
+def dealt_in_order(df: DataFrame, *columns: str, tasks: int) -> DataFrame:
+    """``df`` dealt to ``tasks`` by ranges of ``columns``, a key and its values.
+
+    A key's rows meet in one task, or in as many as a busy key needs. Each task then
+    counts whole keys, so that the counts sent on don't grow with the number of tasks,
+    and rows that travel together are alike and compress well.
+    """
+    return df.repartitionByRange(tasks, *columns)
+
+
 def measure_lines(
     lines: DataFrame, group: Sequence[str], measures: Sequence[Measure], source: DataFrame | None = None
 ) -> DataFrame:
@@ -353,7 +363,7 @@ def measure_lines(
     parts = [lines.groupBy(*group).agg(*[m.direct() for m in plain])] if plain else []
     tasks = tasks_for(lines if source is None else source) if distincts else None
     for m in distincts:
-        pairs = dealt(lines.select(*group, m.expr().alias("_v")), *group, "_v", tasks=tasks).distinct()
+        pairs = dealt_in_order(lines.select(*group, m.expr().alias("_v")), *group, "_v", tasks=tasks).distinct()
         parts.append(pairs.groupBy(*group).agg(F.count("_v").alias(m.name)))
     if len(parts) == 1:
         return parts[0].select(*group, *[m.name for m in measures])
