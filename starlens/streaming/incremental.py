@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from starlens.operators.keys import with_known_keys
-from starlens.operators.measures import dealt, tasks_for
+from starlens.operators.measures import dealt, dealt_in_order, tasks_for
 from starlens.operators.publish import publish_table, read_published, table_properties
 from starlens.plans.reports import (
     CUSTOMER_REPORT_TABLE,
@@ -123,9 +123,13 @@ def _mark(spark: SparkSession, folder: str, batch_id: int, buckets: Iterable[int
     marks.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def _write(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Writes ``df`` as batch ``batch_id`` of ``folder``, sorted so that reads can skip buckets."""
-    df.sortWithinPartitions("bucket").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def _write(df: DataFrame, folder: str, batch_id: int, then_by: Sequence[str] = ()) -> None:
+    """Writes ``df`` as batch ``batch_id`` of ``folder``, sorted so that reads can skip buckets.
+
+    Within a bucket, pairs are sorted by key and value: neighbours are then alike, and
+    compress well here and whenever they are dealt out again.
+    """
+    df.sortWithinPartitions("bucket", *then_by).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
 def _read(spark: SparkSession, folder: str, schema: T.StructType, batches: Iterable[int]) -> DataFrame:
@@ -167,7 +171,8 @@ def _pair_history(
     if through is not None:
         history = _read(spark, compacted, schema, [through]).unionByName(history)
     if done and len(later) >= compact_every:
-        _write(history.drop("batch_id"), compacted, done[-1])
+        history = history.drop("batch_id")
+        _write(history, compacted, done[-1], [c for c in history.columns if c != "bucket"])
         _mark(spark, marks, done[-1])
         history = _read(spark, compacted, schema, done[-1:])
     return history.drop("batch_id")
@@ -195,15 +200,15 @@ def _totals_schema(sums: DataFrame, spec: TotalsSpec) -> T.StructType:
 
 
 def _spread(pairs: DataFrame, columns: Sequence[str], tasks: int | None) -> DataFrame:
-    return dealt(pairs, *columns, tasks=tasks) if tasks else pairs.repartition(*columns)
+    return dealt_in_order(pairs, *columns, tasks=tasks) if tasks else pairs.repartition(*columns)
 
 
 def _first_seen(pairs: DataFrame, earlier: DataFrame, tasks: int | None) -> DataFrame:
     """The distinct rows of ``pairs`` that are not in ``earlier``.
 
     Without a number of ``tasks``, the pairs are few and are sent to where the
-    earlier ones lie. Otherwise both are dealt by key and value, so that a busy
-    key spreads over all tasks.
+    earlier ones lie. Otherwise both are dealt by ranges of key and value, so that
+    a busy key spreads over several tasks and the others stay whole.
     """
     columns = pairs.columns
     if not tasks:
@@ -247,7 +252,7 @@ def merge_batch(
             new = _first_seen(pairs, earlier, tasks and tasks + tasks_for(earlier))
         else:
             new = _spread(pairs, pairs.columns, tasks).distinct()
-        _write(new.withColumn("bucket", _bucket(spec, buckets)), f"{store}/pairs_{name}", batch_id)
+        _write(new.withColumn("bucket", _bucket(spec, buckets)), f"{store}/pairs_{name}", batch_id, pairs.columns)
         counted = _read(spark, f"{store}/pairs_{name}", kept, [batch_id]).groupBy(*keys, "bucket")
         added.append(counted.agg(F.count(F.lit(1)).alias(name)))
 

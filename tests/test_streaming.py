@@ -237,3 +237,17 @@ def test_larger_batches_are_dealt_to_more_tasks(spark, monkeypatch, job, table,
     store = table_properties(spark, table)[STATE_PROPERTY]
     # Each task with rows writes a file.
     assert len(glob.glob(f"{store}/{kept}/batch_id=0/*.parquet")) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stored_pairs_of_a_key_lie_together(spark, split_star, monkeypatch):
+    monkeypatch.setattr(incremental, "FEW_LINES", 0)
+    src, _, parts = split_star
+    store = tempfile.mkdtemp(prefix="run-merge-")
+    for i, batch in enumerate(parts[:2]):
+        merge_into_product_report(spark, batch, i, read_table(spark, src, DIM_PRODUCTS), store)
+    for i in range(2):
+        pairs = spark.read.parquet(f"{store}/pairs_total_orders/batch_id={i}").withColumn("file", F.input_file_name())
+        files, keys = pairs.select("file").distinct().count(), pairs.select("product_key").distinct().count()
+        assert files > 1
+        # Only a key at the end of a file can go on in the next one.
+        assert pairs.select("product_key", "file").distinct().count() < keys + files
